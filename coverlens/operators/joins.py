@@ -1,0 +1,63 @@
+"""Joins that enrich a fact table from its dimensions."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_join(
+    df: DataFrame,
+    dim: DataFrame,
+    left_on: str | Column,
+    right_on: str,
+    cols: Mapping[str, str],
+) -> DataFrame:
+    """Many-to-one left join adding ``cols`` (dimension column -> new name) from ``dim``.
+
+    The dimension is projected to its key and the wanted attributes before the join, so
+    only those columns are read and moved. Every row of ``df`` is kept; a missing key
+    gives nulls. ``dim`` must be unique on ``right_on``.
+    """
+    key = "__lookup_key"
+    side = dim.select(F.col(right_on).alias(key), *[F.col(src).alias(dst) for src, dst in cols.items()])
+    left_key = F.col(left_on) if isinstance(left_on, str) else left_on
+    return df.join(side, left_key == side[key], "left").drop(key)
+
+
+def suffix_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    how: str = "left",
+    suffixes: tuple[str, str] = ("_x", "_y"),
+) -> DataFrame:
+    """Join keeping every column of both sides; names present on both sides get a suffix."""
+    overlap = set(left.columns) & set(right.columns)
+    lmap = {c: c + suffixes[0] for c in overlap}
+    rmap = {c: c + suffixes[1] for c in overlap}
+    lkey = lmap.get(left_on, left_on)
+    rkey = rmap.get(right_on, right_on)
+    l2 = left.withColumnsRenamed(lmap)
+    r2 = right.withColumnsRenamed(rmap)
+    return l2.join(r2, l2[lkey] == r2[rkey], how)
+
+
+def expanding_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    null_safe: bool = False,
+) -> DataFrame:
+    """One-to-many left join that repeats a left row once per matching right row."""
+    cond = left[left_on].eqNullSafe(right[right_on]) if null_safe else left[left_on] == right[right_on]
+    return left.join(right, cond, "left")
+
+
+def select_trailing(df: DataFrame, n: int, keep: Sequence[str]) -> DataFrame:
+    """The last ``n`` columns of ``df`` followed by the ``keep`` columns."""
+    return df.select(*df.columns[-n:], *keep)
