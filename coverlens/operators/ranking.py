@@ -32,15 +32,16 @@ def rank_within_groups(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
     indexed = cut_lineage(indexed)
-    slices = indexed.groupBy(*groups, "__pid").agg(
+    renamed = [f"__g{i}" for i in range(len(groups))]
+    slices = indexed.groupBy(*[F.col(g).alias(r) for g, r in zip(groups, renamed)], F.col("__pid").alias("__spid")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first")
     )
-    w = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*renamed).orderBy("__spid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    cond = [indexed[g].eqNullSafe(slices[g]) for g in groups] + [indexed["__pid"] == slices["__pid"]]
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(groups, renamed)] + [F.col("__pid") == F.col("__spid")]
     joined = indexed.join(slices, cond, "inner")
     pos = (F.col("__before") + F.col("__local") - F.col("__first") + 1).cast("int")
-    return joined.select(*[indexed[c] for c in df.columns], pos.alias(name))
+    return joined.select(*df.columns, pos.alias(name))
 
 
 def top_k_per_group(

@@ -6,24 +6,22 @@ type count as registered staff; callers who want teachers only filter the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlens import config
 from coverlens.functions.columns import (
     band,
-    band_order,
     code_prefix,
     float_ratio,
     presence_flag,
     ratio,
-    replace_non_finite,
     shortfall,
     strip_ws,
 )
 from coverlens.operators.aggregates import first_per_group, pivot_count
 from coverlens.operators.ranking import rank_within_groups
-from coverlens.plans.places import location_dim, school_places
+from coverlens.plans.places import school_places
 from coverlens.sources.tables import read_table
 from coverlens.sources.workbooks import district_headcount_ingest, school_headcount_ingest
 
@@ -166,15 +164,14 @@ def _roster_matches(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def school_registration(spark: SparkSession, base: str) -> DataFrame:
-    """Each rostered school's registered staff against its headcount, worst first per district.
+def school_registration_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Each rostered school's registered staff against its headcount, with band and place.
 
     A school without accounts counts 0 registered, and its shortfall is its headcount.
     Place comes from the matched accounts; without a match, sector and district are
     imputed from the school code's prefix and village and cell stay null. coverage is 0
     when headcount is unknown or both counts are 0, and null (no band) when accounts exist
-    over a zero headcount. ``position`` ranks rows within their district by coverage
-    (nulls last), then code, book and row.
+    over a zero headcount.
     """
     m = _roster_matches(spark, base)
     geo = school_geography_by_prefix(spark, base).select(
@@ -201,6 +198,17 @@ def school_registration(spark: SparkSession, base: str) -> DataFrame:
         coverage.alias("coverage"),
         "book", "row_num",
     ).withColumn("band", band("coverage"))
+    return t
+
+
+def school_registration(spark: SparkSession, base: str) -> DataFrame:
+    """Each rostered school's registered staff against its headcount, worst first per district.
+
+    Rows and values as in ``school_registration_rows``; ``position`` ranks rows within
+    their district (null district is one group) by coverage (nulls last), then code,
+    book and row, starting at 1.
+    """
+    t = school_registration_rows(spark, base)
     ranked = rank_within_groups(
         t, ["district"],
         [F.col("coverage").asc_nulls_last(), F.col("school_code").asc(), F.col("book").asc(), F.col("row_num").asc()],
@@ -247,7 +255,7 @@ def registration_bands(spark: SparkSession, base: str) -> DataFrame:
 
     A null district forms its own group; rows without a school code or band are in no band.
     """
-    sr = school_registration(spark, base)
+    sr = school_registration_rows(spark, base)
     aggs = [
         F.count_if((F.col("band") == label) & F.col("school_code").isNotNull()).alias(f"b{i}")
         for i, (_, _, label) in enumerate(config.COVERAGE_BANDS, start=1)
@@ -286,9 +294,7 @@ def registration_growth_by_month(spark: SparkSession, base: str) -> DataFrame:
     monthly = t.groupBy("district", F.trunc(F.col("created_at").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("new_accounts")
     )
-    # One row per district and month: a window over this small table is cheap.
-    from pyspark.sql import Window
-
+    # One row per district and month: a window over this aggregated table is cheap.
     w = Window.partitionBy("district").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("cumulative", F.sum("new_accounts").over(w).cast("bigint"))
 
@@ -370,12 +376,3 @@ def staff_multi_school_postings(spark: SparkSession, base: str) -> DataFrame:
         "staff_id", "names", "schools", "school_ids"
     )
 
-
-__all__ = [
-    "users_ingest", "channel_by_staff_type", "registered_staff", "account_duplicates_by_staff",
-    "district_registration", "school_channel_counts", "school_geography_by_prefix", "school_registration",
-    "school_registration_legacy", "registration_bands", "channel_adoption_by_district",
-    "registration_growth_by_month", "unregistered_staff", "schools_without_accounts", "roster_unknown_schools",
-    "school_staff_reconciliation", "staff_multi_school_postings", "location_dim", "band_order",
-    "replace_non_finite",
-]
