@@ -22,6 +22,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` itself (not the per-application
+    sub-folder Spark creates in it), for outputs that must outlive one application."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared, fault-tolerant folder")
+    return current
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return a DataFrame reading it."""
     checkpoint_dir(df.sparkSession)

@@ -59,19 +59,23 @@ def class_expectations(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _class_course_rows(spark: SparkSession, base: str, term: str) -> DataFrame:
-    return submissions_by_class_course(spark, base, term).select(
+def _class_course_rows(spark: SparkSession, base: str, term: str, class_course: DataFrame | None) -> DataFrame:
+    """The term's class-course cross-tab: given (e.g. read from the submissions job's output) or computed."""
+    rows = class_course if class_course is not None else submissions_by_class_course(spark, base, term)
+    return rows.select(
         F.col("class_group_id").alias("__cid"), *config.TYPE_COLUMNS, "submitted"
     )
 
 
-def class_completion(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def class_completion(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """Submissions against expected per class for one term, classes without submissions included.
 
     The class-course cross-tab is summed to one row per class before it meets the class
     table, so a class's target is counted once.
     """
-    per_class = _class_course_rows(spark, base, term).groupBy("__cid").agg(
+    per_class = _class_course_rows(spark, base, term, class_course).groupBy("__cid").agg(
         *[F.sum(c).alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
     )
     expectations = class_expectations(spark, base)
@@ -81,14 +85,16 @@ def class_completion(spark: SparkSession, base: str, term: str = config.DEFAULT_
     return t.withColumn("completion", ratio("submitted", "expected")).select(*_COMPLETION_COLUMNS)
 
 
-def class_completion_legacy(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def class_completion_legacy(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """Class completion as the legacy report computed it: one row per class-course row.
 
     A class with k class-course rows appears k times, each with the class's full target;
     a class with none appears once with zeros. completion is IEEE division: NaN for 0/0,
     +Infinity over a zero target, null for an unknown target.
     """
-    rows = _class_course_rows(spark, base, term)
+    rows = _class_course_rows(spark, base, term, class_course)
     expectations = class_expectations(spark, base)
     t = expectations.join(rows, F.col("class_group_id") == F.col("__cid"), "left")
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
@@ -112,17 +118,26 @@ def _level_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def level_completion(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
-    """Formatted expected, submitted and completion per district and level (0% for no target)."""
-    sums = _level_sums(class_completion(spark, base, term))
+def level_report(completion_rows: DataFrame) -> DataFrame:
+    """Formatted district and level completion from ``class_completion`` rows."""
+    sums = _level_sums(completion_rows)
     return _formatted(sums, ratio_or_zero("submitted", "expected")).select(
         "district", "level", "expected", "submitted", "completion"
     )
 
 
-def level_completion_legacy(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def level_completion(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
+    """Formatted expected, submitted and completion per district and level (0% for no target)."""
+    return level_report(class_completion(spark, base, term, class_course))
+
+
+def level_completion_legacy(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """District and level completion with the legacy inflated targets; 0/0 prints 'nan%'."""
-    sums = _level_sums(class_completion_legacy(spark, base, term))
+    sums = _level_sums(class_completion_legacy(spark, base, term, class_course))
     comp = replace_non_finite(float_ratio("submitted", "expected"), 0.0, nan=False)
     return _formatted(sums, comp).select("district", "level", "expected", "submitted", "completion")
 
@@ -135,20 +150,35 @@ def _school_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def national_school_summary(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def school_sums(completion_rows: DataFrame) -> DataFrame:
+    """Expected and submitted sums per school and level from ``class_completion`` rows."""
+    return _school_sums(completion_rows)
+
+
+def school_report(sums: DataFrame) -> DataFrame:
+    """Formatted school and level completion from ``school_sums`` rows."""
+    return _formatted(sums, ratio_or_zero("submitted", "expected"))
+
+
+def national_school_summary(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """Raw expected and submitted sums per school and level, all districts, no ratio."""
-    return _school_sums(class_completion(spark, base, term))
+    return _school_sums(class_completion(spark, base, term, class_course))
 
 
-def school_completion(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def school_completion(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """Formatted expected, submitted and completion per school and level (0% for no target)."""
-    sums = national_school_summary(spark, base, term)
-    return _formatted(sums, ratio_or_zero("submitted", "expected"))
+    return school_report(national_school_summary(spark, base, term, class_course))
 
 
-def school_completion_legacy(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+def school_completion_legacy(
+    spark: SparkSession, base: str, term: str = config.DEFAULT_TERM, class_course: DataFrame | None = None
+) -> DataFrame:
     """School and level completion with the legacy inflated targets (Infinity and NaN print 0%)."""
-    sums = _school_sums(class_completion_legacy(spark, base, term))
+    sums = _school_sums(class_completion_legacy(spark, base, term, class_course))
     return _formatted(sums, replace_non_finite(float_ratio("submitted", "expected"), 0.0, nan=True))
 
 

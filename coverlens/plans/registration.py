@@ -255,7 +255,11 @@ def registration_bands(spark: SparkSession, base: str) -> DataFrame:
 
     A null district forms its own group; rows without a school code or band are in no band.
     """
-    sr = school_registration_rows(spark, base)
+    return registration_bands_from(school_registration_rows(spark, base))
+
+
+def registration_bands_from(sr: DataFrame) -> DataFrame:
+    """Band counts per district from school registration rows (see ``registration_bands``)."""
     aggs = [
         F.count_if((F.col("band") == label) & F.col("school_code").isNotNull()).alias(f"b{i}")
         for i, (_, _, label) in enumerate(config.COVERAGE_BANDS, start=1)
