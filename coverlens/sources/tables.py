@@ -58,3 +58,18 @@ def distinct_marks(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     """
     keep = ["id", *[c for c in cols if c != "id"]]
     return read_table(spark, base, "marks").select(*keep).dropDuplicates(["id"])
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read an export as a stream of arriving files, with its declared schema.
+
+    A table stored as a folder is streamed file by file; a table stored as one file is
+    picked out of its parent folder by name.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
