@@ -13,6 +13,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from coverlens import config
 
@@ -149,7 +150,7 @@ def date_stamp(c: ColumnOrName) -> Column:
     return F.date_format(_col(c), "dd_MMM")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each name; Spark has no built-in for it, so this runs vectorised via Arrow."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
