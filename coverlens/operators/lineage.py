@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and return a DataFrame reading it."""
+    """Materialise ``df`` reliably in the checkpoint folder and return a DataFrame reading it.
+
+    A reliable checkpoint computes the rows in one job and writes them in another; the
+    rows are kept in the executors' block stores in between, so the second job reads
+    them instead of computing them again. They are released once written.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,15 @@ def rank_within_groups(
     passes see the same partitioning. Null group values form one group.
     """
     group_cols = [F.col(g) for g in groups]
-    ordered = df.orderBy(*[c.asc_nulls_first() for c in group_cols], *order)
+    # The range shuffle samples its input before moving it; keeping the input lets both
+    # passes read it once computed. It is released once the sorted rows are checkpointed.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = kept.orderBy(*[c.asc_nulls_first() for c in group_cols], *order)
     indexed = ordered.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
     indexed = cut_lineage(indexed)
+    kept.unpersist()
     renamed = [f"__g{i}" for i in range(len(groups))]
     slices = indexed.groupBy(*[F.col(g).alias(r) for g, r in zip(groups, renamed)], F.col("__pid").alias("__spid")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first")

@@ -225,7 +225,8 @@ def school_completion_rank(spark: SparkSession, base: str, term: str = config.DE
         .withColumn("completion", F.col("submitted") / F.col("expected"))
     )
     ranked = rank_within_groups(t, ["district"], [F.col("completion").asc(), F.col("school_code").asc()], name="rank")
-    sizes = t.groupBy(F.col("district").alias("__d")).agg(F.count(F.lit(1)).alias("__n"))
+    # A district's size is its highest rank; taken from the ranked rows, so the summary is not computed again.
+    sizes = ranked.groupBy(F.col("district").alias("__d")).agg(F.max("rank").alias("__n"))
     out = ranked.join(sizes, F.col("district").eqNullSafe(F.col("__d")))
     pct = F.when(F.col("__n") == 1, F.lit(0.0)).otherwise((F.col("rank") - 1) / (F.col("__n") - 1))
     return out.select("district", "school_code", "expected", "submitted", "completion", "rank", pct.alias("percentile"))

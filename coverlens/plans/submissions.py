@@ -388,12 +388,13 @@ def approval_turnaround_quantiles(spark: SparkSession, base: str, accuracy: int
     return out.select("district", "approved", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float = 0.005) -> DataFrame:
+def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float = 0.01) -> DataFrame:
     """Approximately the ``top`` courses with most marks per education level.
 
     Distinct marks are counted with HyperLogLog sketches per (class, course), merged per
     (level, course): no shuffle of the marks by id is needed, and the error is a small
-    fraction (``rsd``) of each count.
+    fraction (``rsd``) of each count. Each task ships one sketch per (level, course) it
+    saw, of about 1.04/rsd**2 registers, so ``rsd`` trades shuffle volume for accuracy.
     """
     marks = read_table(spark, base, "marks").where(F.col("courseId").isNotNull()).select("id", "classGroupId", "courseId")
     classes = class_dim(spark, base).select(F.col("class_group_id").alias("__cid"), "level_id")
