@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coverlens import config
 from coverlens.functions.columns import date_stamp, normalise_key
-from coverlens.plans.completion import level_completion, school_completion
+from coverlens.plans.completion import SCHOOL_KEYS, class_expectations
 from coverlens.plans.registration import school_registration_rows
 from coverlens.sources.workbooks import inspector_contacts_ingest
 
@@ -29,14 +29,26 @@ def report_districts(spark: SparkSession, base: str, term: str = config.DEFAULT_
     """(district, report) for each district report that has at least one row for the district.
 
     Registration bands have a row for every district of the school registration report,
-    so both registration reports share one set of districts.
+    so both registration reports share one set of districts. The completion reports have
+    one row per class target whatever was submitted, so whether a district has rows in
+    them follows from the class targets alone (the same for every ``term``): the level
+    report needs a class with a level, the school report a class with every school key.
+    No marks are read.
     """
     reg = school_registration_rows(spark, base).select("district").distinct()
+    has_school = F.lit(True)
+    for k in SCHOOL_KEYS:
+        has_school = has_school & F.col(k).isNotNull()
+    flags = (
+        class_expectations(spark, base).where(F.col("district").isNotNull())
+        .groupBy("district")
+        .agg(F.max(F.col("level").isNotNull()).alias("__level"), F.max(has_school).alias("__school"))
+    )
     parts = [
         reg.select("district", F.lit("school_registration").alias("report")),
         reg.select("district", F.lit("registration_bands").alias("report")),
-        level_completion(spark, base, term).select("district").distinct().select("district", F.lit("level_completion").alias("report")),
-        school_completion(spark, base, term).select("district").distinct().select("district", F.lit("school_completion").alias("report")),
+        flags.where("__level").select("district", F.lit("level_completion").alias("report")),
+        flags.where("__school").select("district", F.lit("school_completion").alias("report")),
     ]
     out = parts[0]
     for p in parts[1:]:
