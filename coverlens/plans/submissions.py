@@ -295,12 +295,13 @@ def operator_concentration(spark: SparkSession, base: str, top: int = 20) -> Dat
     """The ``top`` postings by number of distinct marks, with their share of all marks with a posting."""
     marks = distinct_marks(spark, base, "operator").where(F.col("operator").isNotNull())
     per_op = marks.groupBy("operator").agg(F.count(F.lit(1)).alias("submissions"))
-    total = marks.agg(F.count(F.lit(1)).alias("__total"))
+    # All marks with a posting, as a scalar subquery over the per-posting counts.
+    total = per_op.agg(F.sum("submissions")).scalar()
     # take-ordered keeps only each partition's top rows before merging them
     leaders = per_op.orderBy(F.col("submissions").desc(), F.col("operator").asc()).limit(top)
     w = Window.orderBy(F.col("submissions").desc(), F.col("operator").asc())
-    return leaders.crossJoin(total).select(
-        "operator", "submissions", (F.col("submissions") / F.col("__total")).alias("share"),
+    return leaders.select(
+        "operator", "submissions", (F.col("submissions") / total).alias("share"),
         F.row_number().over(w).cast("int").alias("rank"),
     )
 
@@ -439,11 +440,9 @@ def distinct_classes_submitting(spark: SparkSession, base: str) -> DataFrame:
         .join(classes, F.col("classGroupId") == F.col("class_group_id"))
         .groupBy("district", "term").agg(F.count(F.lit(1)).alias("active"))
     )
-    # Every district gets every term: attach the fixed list of terms as one array column.
-    term_list = terms.agg(F.collect_set("term").alias("__terms"))
-    grid = per_district.join(F.broadcast(term_list), how="cross").select(
-        "district", "classes", F.explode("__terms").alias("term")
-    )
+    # Every district gets every term: the fixed list of term names is a scalar subquery.
+    term_list = terms.agg(F.collect_set("term")).scalar()
+    grid = per_district.select("district", "classes", F.explode(term_list).alias("term"))
     t = grid.join(active, ["district", "term"], "left")
     act = F.coalesce("active", F.lit(0)).cast("bigint")
     return t.select("district", "term", "classes", act.alias("active"), ratio(act, "classes").alias("share"))
