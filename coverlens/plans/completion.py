@@ -20,7 +20,9 @@ from coverlens.functions.columns import float_ratio, format_percent, format_thou
 from coverlens.operators.aggregates import sum_or_zero
 from coverlens.operators.ranking import rank_within_groups
 from coverlens.plans.registration import school_registration
-from coverlens.plans.submissions import class_dim, submissions_by_class_course, term_ids, term_marks
+from coverlens.plans.submissions import (
+    class_dim, submissions_by_class_course, submissions_by_class_course_per_term, term_ids, term_marks,
+)
 from coverlens.sources.tables import dim, read_table
 
 SCHOOL_KEYS = ("district", "sector", "cell", "village", "level", "school_code", "school_name", "ownership_type")
@@ -182,6 +184,46 @@ def school_completion_legacy(
     return _formatted(sums, replace_non_finite(float_ratio("submitted", "expected"), 0.0, nan=True))
 
 
+def school_completion_change(
+    spark: SparkSession,
+    base: str,
+    term_a: str = config.DEFAULT_TERM_PAIR[0],
+    term_b: str = config.DEFAULT_TERM_PAIR[1],
+) -> DataFrame:
+    """Per school and level, completion in ``term_a`` next to ``term_b`` and the change.
+
+    Finds schools whose submissions are falling from one term to the next. Rows, keys and
+    ``expected`` are those of ``national_school_summary`` (targets do not depend on the
+    term); each term's ``submitted`` is that report's figure for the term. Completion is
+    null where nothing is expected, and so is the change. Both terms are counted in one
+    pass over the marks: the class-course cross-tab keeps the term id, the term names come
+    from the fixed-size period table, and the counts are summed to one row per class
+    before they meet the class targets.
+    """
+    periods = dim(spark, base, "periods").select(F.col("id").alias("__tid"), F.col("name").alias("__term"))
+    cc = submissions_by_class_course_per_term(spark, base, [term_a, term_b]).join(
+        periods, F.col("academicTermId") == F.col("__tid")
+    )
+    per_class = cc.groupBy(F.col("class_group_id").alias("__cid")).agg(
+        F.sum(F.when(F.col("__term") == term_a, F.col("submitted"))).alias("__a"),
+        F.sum(F.when(F.col("__term") == term_b, F.col("submitted"))).alias("__b"),
+    )
+    rows = class_expectations(spark, base).join(per_class, F.col("class_group_id") == F.col("__cid"), "left")
+    for k in SCHOOL_KEYS:
+        rows = rows.where(F.col(k).isNotNull())
+    sums = rows.groupBy(*SCHOOL_KEYS).agg(
+        sum_or_zero("expected").alias("expected"),
+        sum_or_zero("__a").alias("term_a_submitted"),
+        sum_or_zero("__b").alias("term_b_submitted"),
+    )
+    comp_a = ratio("term_a_submitted", "expected")
+    comp_b = ratio("term_b_submitted", "expected")
+    return sums.select(
+        *SCHOOL_KEYS, "expected", "term_a_submitted", "term_b_submitted",
+        comp_a.alias("term_a_completion"), comp_b.alias("term_b_completion"), (comp_b - comp_a).alias("change"),
+    )
+
+
 def classes_without_submissions(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
     """Classes with no mark at all in the term, with their expected count."""
     active = read_table(spark, base, "marks").select("classGroupId", "academicTermId").join(

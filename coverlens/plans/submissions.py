@@ -148,11 +148,21 @@ def submissions_by_class_course(spark: SparkSession, base: str, term: str = conf
     counted per (class, posting, course, type), so the joins with classes, postings and
     courses see one row per combination rather than one per mark.
     """
-    marks = term_marks(spark, base, [term], "classGroupId", "operator", "courseId", "assessmentType")
+    return _class_course_table(spark, base, [term], [])
+
+
+def submissions_by_class_course_per_term(spark: SparkSession, base: str, terms: Sequence[str]) -> DataFrame:
+    """``submissions_by_class_course`` for several terms in one pass over the marks, keyed
+    also by ``academicTermId``: a term's rows are those the one-term report gives."""
+    return _class_course_table(spark, base, terms, ["academicTermId"])
+
+
+def _class_course_table(spark: SparkSession, base: str, terms: Sequence[str], extra_keys: Sequence[str]) -> DataFrame:
+    marks = term_marks(spark, base, terms, "classGroupId", "operator", "courseId", "assessmentType", *extra_keys)
     listed = [code for code, _ in _TYPE_VALUES]
     counts = (
         marks.where(F.col("assessmentType").isin(listed))
-        .groupBy("classGroupId", "operator", "courseId", "assessmentType")
+        .groupBy("classGroupId", "operator", "courseId", "assessmentType", *extra_keys)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     classes = class_dim(spark, base).select(
@@ -168,7 +178,7 @@ def submissions_by_class_course(spark: SparkSession, base: str, term: str = conf
     )
     for k in CLASS_COURSE_KEYS:
         t = t.where(F.col(k).isNotNull())
-    out = _pivot_sums(t, list(CLASS_COURSE_KEYS), fill_zero=True)
+    out = _pivot_sums(t, [*CLASS_COURSE_KEYS, *extra_keys], fill_zero=True)
     return out.withColumn("submitted", row_sum(config.TYPE_COLUMNS))
 
 
