@@ -19,7 +19,7 @@ from coverlens import config
 from coverlens.functions.columns import float_ratio, format_percent, format_thousands, ratio, ratio_or_zero, replace_non_finite
 from coverlens.operators.aggregates import sum_or_zero
 from coverlens.operators.ranking import rank_within_groups
-from coverlens.plans.registration import school_registration
+from coverlens.plans.registration import school_registration, school_registration_rows
 from coverlens.plans.submissions import (
     class_dim, submissions_by_class_course, submissions_by_class_course_per_term, term_ids, term_marks,
 )
@@ -293,6 +293,40 @@ def registration_completion_matrix(spark: SparkSession, base: str, term: str = c
                     ratio("submitted", "expected").alias("completion"))
 
 
+def district_inspection_queue(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+    """Rostered schools of each district in the order an inspector should visit them.
+
+    Lowest registration coverage first (unknown coverage last), then lowest submission
+    completion in ``term`` (schools with no completion figure after those with one), then
+    the largest headcount, then code, book and row, so the order is total. Every roster
+    line with a district and a school code is one entry; completion is the code's
+    submitted over expected across all its levels, as in ``registration_completion_matrix``.
+    ``queue_position`` starts at 1 in each district. The ranking splits a large district
+    over several tasks; written with ``sources.files.partitioned_csv_sink`` by district,
+    each inspector gets one file in queue order.
+    """
+    reg = school_registration_rows(spark, base).where(F.col("district").isNotNull() & F.col("school_code").isNotNull())
+    sums = national_school_summary(spark, base, term).groupBy(F.col("school_code").alias("__code")).agg(
+        F.sum("expected").cast("bigint").alias("expected"), F.sum("submitted").cast("bigint").alias("submitted")
+    )
+    t = reg.join(sums, F.col("school_code") == F.col("__code"), "left").select(
+        "district", "sector", "school_code", "school_name", "headcount", "registered", "coverage", "band",
+        "expected", "submitted", ratio("submitted", "expected").alias("completion"), "book", "row_num",
+    )
+    ranked = rank_within_groups(
+        t, ["district"],
+        [
+            F.col("coverage").asc_nulls_last(), F.col("completion").asc_nulls_last(), F.col("headcount").desc_nulls_last(),
+            F.col("school_code").asc(), F.col("book").asc(), F.col("row_num").asc(),
+        ],
+        name="queue_position",
+    )
+    return ranked.select(
+        "district", "queue_position", "school_code", "school_name", "sector", "headcount", "registered", "coverage",
+        "band", "expected", "submitted", "completion",
+    )
+
+
 def low_compliance_watchlist(
     spark: SparkSession,
     base: str,

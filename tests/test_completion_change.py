@@ -1,4 +1,4 @@
-"""Term-over-term school completion against the one-term reports it is built from."""
+"""Term-over-term school completion and the inspection queue, against the reports they are built from."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverlens import config
-from coverlens.plans import completion, submissions
+from coverlens.plans import completion, registration, submissions
 from tests.conftest import assert_same_rows, data_dir
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))] if "TEST_DATA_DIR" in os.environ else []
@@ -55,3 +55,36 @@ def test_same_term_twice_has_no_change(spark):
     for r in rows:
         assert r["term_a_submitted"] == r["term_b_submitted"]
         assert r["change"] is None if not r["expected"] else r["change"] == 0.0
+
+
+def _queue_key(r):
+    # coverage and completion ascending with unknowns last, headcount descending with unknowns last
+    return (
+        r["coverage"] is None, r["coverage"] or 0.0,
+        r["completion"] is None, r["completion"] or 0.0,
+        r["headcount"] is None, -(r["headcount"] or 0),
+        r["school_code"], r["book"], r["row_num"],
+    )
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_inspection_queue_matches_sorted_roster(spark, scale):
+    base = data_dir(scale)
+    sums: dict = {}
+    for r in completion.national_school_summary(spark, base).collect():
+        e, s = sums.get(r["school_code"], (0, 0))
+        sums[r["school_code"]] = (e + r["expected"], s + r["submitted"])
+    by_district: dict = {}
+    for r in registration.school_registration_rows(spark, base).collect():
+        if r["district"] is None or r["school_code"] is None:
+            continue
+        exp, sub = sums.get(r["school_code"], (None, None))
+        row = r.asDict() | {"expected": exp, "submitted": sub, "completion": sub / exp if exp else None}
+        by_district.setdefault(r["district"], []).append(row)
+    want = []
+    for district, rows in by_district.items():
+        for pos, r in enumerate(sorted(rows, key=_queue_key), start=1):
+            want.append((district, pos, r["school_code"], r["school_name"], r["sector"], r["headcount"], r["registered"],
+                         r["coverage"], r["band"], r["expected"], r["submitted"], r["completion"]))
+    got = completion.district_inspection_queue(spark, base).collect()
+    assert_same_rows(got, want, f"inspection queue at {scale}")
