@@ -482,6 +482,55 @@ def course_coverage_by_level(spark: SparkSession, base: str, term: str = config.
     )
 
 
+def course_submission_gaps(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+    """Per school, level and course of that level: the school's classes of the level, how many
+    have a mark in the course in ``term`` and how many have none.
+
+    This chases missing subjects, not missing classes: a class that submitted in some courses
+    still shows up under the courses it skipped. Classes without a school id or level are
+    left out, and so are marks in a course of another level. A school id missing from the
+    school table keeps its classes, with no code, name or district. The school-level class counts are
+    joined to the fixed course list, so classes are counted, never paired with courses. Marks
+    are reduced to distinct (class, course) pairs of the term before they meet the classes.
+    """
+    classes = class_dim(spark, base).where(F.col("school_id").isNotNull() & F.col("level_id").isNotNull()).select(
+        "class_group_id", "school_id", "school_code", "school_name", "district", "level_id"
+    )
+    per_school = classes.groupBy("school_id", "school_code", "school_name", "district", "level_id").agg(
+        F.count(F.lit(1)).alias("classes")
+    )
+    courses = dim(spark, base, "courses").select(
+        F.col("id").alias("course_id"), F.col("name").alias("course"), F.col("level_id").alias("__clid")
+    )
+    levels = dim(spark, base, "levels").select(F.col("id").alias("__lid"), F.col("title").alias("level"))
+    grid = per_school.join(courses, F.col("level_id") == F.col("__clid")).join(
+        levels, F.col("level_id") == F.col("__lid"), "left"
+    )
+    pairs = (
+        read_table(spark, base, "marks").select("classGroupId", "courseId", "academicTermId")
+        .join(term_ids(spark, base, [term]), F.col("academicTermId") == F.col("__term"), "left_semi")
+        .where(F.col("courseId").isNotNull())
+        .select("classGroupId", "courseId").distinct()
+    )
+    covered = (
+        pairs.join(classes.select("class_group_id", F.col("school_id").alias("__sid"), F.col("level_id").alias("__mlid")),
+                   F.col("classGroupId") == F.col("class_group_id"))
+        .groupBy("__sid", "__mlid", F.col("courseId").alias("__course"))
+        .agg(F.count(F.lit(1)).alias("classes_with_marks"))
+    )
+    t = grid.join(
+        covered,
+        (F.col("school_id") == F.col("__sid")) & (F.col("level_id") == F.col("__mlid")) & (F.col("course_id") == F.col("__course")),
+        "left",
+    )
+    with_marks = F.coalesce(F.col("classes_with_marks"), F.lit(0)).cast("bigint")
+    return t.select(
+        "district", "school_id", "school_code", "school_name", "level", "course_id", "course",
+        F.col("classes").cast("bigint").alias("classes"), with_marks.alias("classes_with_marks"),
+        (F.col("classes") - with_marks).cast("bigint").alias("classes_without_marks"),
+    )
+
+
 def audit_sample_marks(spark: SparkSession, base: str, per_district: int = 50, seed: int = 7) -> DataFrame:
     """A reproducible uniform sample of up to ``per_district`` distinct marks per district.
 
