@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph given as an edge table, by min-label propagation."""
+"""Connected components of an undirected graph given as an edge table."""
 
 from __future__ import annotations
 
@@ -8,36 +8,34 @@ from pyspark.sql import functions as F
 from coverlens.operators.lineage import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 3,
-                         max_rounds: int = 1000) -> DataFrame:
+def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
+    """Per node ``a`` the smallest of itself and its neighbours ``b``, stored so that joining a
+    node with very many edges to it can be split over tasks."""
+    return cut_lineage(pairs.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.first("a")).alias("m")))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its component.
 
-    Each round, every node takes the smallest label among itself and its neighbours: one
-    join of the edges with the labels and one ``min`` aggregation (partially aggregated,
-    so a high-degree node does not gather its edges in one task). Rounds stop when no
-    label changes; the number of rounds is bounded by the component diameter. Labels are
-    checkpointed every few rounds to keep the lineage short. Returns ``node``, ``component``.
+    Edges are rewired until every node hangs directly on the smallest node of its component.
+    A round first moves each node's larger neighbours to its smallest neighbour, then does the
+    same with the smaller ones. This keeps components connected and shortens paths about by
+    half, so the number of rounds grows with the logarithm of the longest path, and it ends
+    only when a round changes nothing. Edges with a null end are ignored; an edge from a node
+    to itself only names the node. Returns ``node``, ``component``.
     """
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-    )
-    both = cut_lineage(both)
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
-    labels = cut_lineage(labels)
-    for rnd in range(1, max_rounds + 1):
-        spread = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), F.col("component").alias("c"))
-        nxt = (
-            labels.join(spread.groupBy("node").agg(F.min("c").alias("c")), "node", "left")
-            .select("node", F.least("component", F.coalesce("c", "component")).alias("component"))
-        )
-        nxt = cut_lineage(nxt) if rnd % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    given = cut_lineage(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links, state = given.where("a > b"), None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = _smallest_neighbour(both)
+        links = cut_lineage(both.join(low, F.col("a") == F.col("n")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        low = _smallest_neighbour(links)
+        moved = links.join(low, F.col("a") == F.col("n")).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = cut_lineage(moved.unionByName(low.select(F.col("n").alias("a"), F.col("m").alias("b"))).distinct())
+        before, state = state, links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+    roots = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return roots.join(links, F.col("node") == F.col("a"), "left").select("node", F.coalesce("b", "node").alias("component"))
