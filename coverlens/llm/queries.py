@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm import decontaminate, language_id, mixing, quality, sharding, simhash, token_files, topk
+from coverlens.llm import decontaminate, language_id, mixing, quality, repeats, sharding, simhash, token_files, topk
 from coverlens.operators.lineage import cut_lineage, shared_dir
 from coverlens.sources.tables import table_path
 
@@ -33,6 +33,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that occur elsewhere are cut out."""
+    found = repeats.remove_repeats(spark.read.parquet(table_path(base, "documents")), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix of weights 5, 2, 1 takes, as large as all documents."""
     sizes = mixing.measured(spark.read.parquet(table_path(base, "documents")))

@@ -138,7 +138,7 @@ def leaf_groups(points: np.ndarray, home: np.ndarray, bits: int) -> np.ndarray:
     return root
 
 
-def fingerprint_links(prints: DataFrame, bits: int = 3, leaf_size: int = 1024, sample_size: int = 1 << 17) -> DataFrame:
+def fingerprint_links(prints: DataFrame, bits: int = 3, leaf_size: int = 1 << 14, sample_size: int = 1 << 17) -> DataFrame:
     """Links ``src``, ``dst`` that connect all distinct ``fingerprint`` values within ``bits`` bits.
 
     The tree is built from about ``sample_size`` fingerprints, or all if there are fewer; all
