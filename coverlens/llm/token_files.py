@@ -33,17 +33,22 @@ class PartEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, dtype=np.int32).tobytes() for m in ".,"}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         parts = [_PARTS.split(text) for text in texts]
+        fresh = {part for row in parts for part in row[1:] if part not in self.known}
+        # A full stop or comma after a letter is a token of its own.
+        stems = {part: part[:-1] for part in fresh if part[-1] in self.marks and part[-2:-1].isalpha()}
+        wanted = list((fresh - stems.keys()) | {stem for stem in stems.values() if stem not in self.known})
         # Only a text's first part lacks the space before it.
         heads = [row[0] for row in parts]
-        fresh = list({part for row in parts for part in row[1:] if part not in self.known})
-        found = self.tokenizer.encode_batch_fast([" " + part for part in fresh] + heads, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([" " + part for part in wanted] + heads, add_special_tokens=False)
         ids = [np.array(x.ids, dtype=np.int32).tobytes() for x in found]
-        self.known.update(zip(fresh, ids))
-        out = [head + b"".join(map(self.known.__getitem__, row[1:])) for head, row in zip(ids[len(fresh):], parts)]
+        self.known.update(zip(wanted, ids))
+        self.known.update({part: self.known[stem] + self.marks[part[-1]] for part, stem in stems.items()})
+        out = [head + b"".join(map(self.known.__getitem__, row[1:])) for head, row in zip(ids[len(wanted):], parts)]
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
         return out
