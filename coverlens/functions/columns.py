@@ -114,15 +114,6 @@ def band(c: ColumnOrName, bands: Iterable[tuple[float, float, str]] = config.COV
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def band_order(label: ColumnOrName, bands: Iterable[tuple[float, float, str]] = config.COVERAGE_BANDS) -> Column:
-    """Ordinal (1 for the lowest band) of a band label; null for no band."""
-    x = _col(label)
-    expr = None
-    for i, (_, _, name) in enumerate(bands, start=1):
-        expr = F.when(x == name, F.lit(i)) if expr is None else expr.when(x == name, F.lit(i))
-    return expr.otherwise(F.lit(None).cast("int"))
-
-
 def code_prefix(c: ColumnOrName, n: int = 4) -> Column:
     """First ``n`` characters of a code, as text."""
     return F.substring(_col(c).cast("string"), 1, n)

@@ -36,7 +36,7 @@ def flatten_hierarchy(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
             F.col("parent_id").alias("__next"),
         )
         out = (
-            out.join(F.broadcast(layer), F.col("__parent") == F.col(f"{name}_id"), "left")
+            out.join(layer, F.col("__parent") == F.col(f"{name}_id"), "left")
             .drop("__parent")
             .withColumnRenamed("__next", "__parent")
         )
@@ -56,7 +56,6 @@ def follow_parents(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """
     links = nodes.select(F.col("id").alias("__node"), F.col("parent_id").alias("__up"))
     # The place tree is fixed-size reference data, so the link table goes to every task.
-    links = F.broadcast(links)
     state = nodes.select(
         "id",
         F.array().cast("array<bigint>").alias("ancestors"),

@@ -12,6 +12,9 @@ exist to reconcile figures already sent out.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ from coverlens import config
 from coverlens.functions.columns import float_ratio, format_percent, format_thousands, ratio, ratio_or_zero, replace_non_finite
 from coverlens.operators.aggregates import sum_or_zero
 from coverlens.operators.ranking import rank_within_groups
-from coverlens.plans.registration import school_registration, school_registration_rows
+from coverlens.plans.registration import school_registration_rows
 from coverlens.plans.submissions import (
-    class_dim, submissions_by_class_course, submissions_by_class_course_per_term, term_ids, term_marks,
+    class_dim, submissions_by_class, submissions_by_class_course, submissions_by_class_course_per_term, term_ids, term_marks,
 )
 from coverlens.sources.tables import dim, read_table
 
@@ -40,7 +43,7 @@ def subject_targets(spark: SparkSession) -> DataFrame:
 def level_subject_targets(spark: SparkSession, base: str) -> DataFrame:
     """Subjects and expected submissions per class for every level (null for an unlisted level)."""
     levels = dim(spark, base, "levels")
-    targets = F.broadcast(subject_targets(spark).withColumnRenamed("short_name", "__sn"))
+    targets = subject_targets(spark).withColumnRenamed("short_name", "__sn")
     t = levels.join(targets, F.col("short_name") == F.col("__sn"), "left")
     return t.select(
         F.col("id").alias("level_id"), "short_name", "title", "subjects",
@@ -48,19 +51,26 @@ def level_subject_targets(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def class_expectations(spark: SparkSession, base: str) -> DataFrame:
-    """Every class with its level, school, place and the submissions expected from it in a term."""
+def _class_targets(spark: SparkSession, base: str) -> DataFrame:
+    """``class_expectations`` and ``__counts``: whether the class is described well enough for its marks to count."""
     classes = class_dim(spark, base)
-    targets = F.broadcast(level_subject_targets(spark, base).select(
+    targets = level_subject_targets(spark, base).select(
         F.col("level_id").alias("__lid"), F.col("title").alias("level"), "subjects", F.col("expected_per_class").alias("expected")
-    ))
+    )
+    described = [F.col(c).isNotNull() for c in ("province", "district", "district_code", "school_name", "grade", "stream")]
     t = classes.join(targets, F.col("level_id") == F.col("__lid"), "left")
     return t.select(
         "class_group_id", "stream", F.col("grade_short").alias("grade"), "level", "subjects", "expected",
         "school_code", "school_name", "ownership_type", "village", "cell", "sector", "district", "province",
+        reduce(and_, described).alias("__counts"),
     )
 
 
+def class_expectations(spark: SparkSession, base: str) -> DataFrame:
+    """Every class with its level, school, place and the submissions expected from it in a term."""
+    return _class_targets(spark, base).drop("__counts")
+
+
 def _class_course_rows(spark: SparkSession, base: str, term: str, class_course: DataFrame | None) -> DataFrame:
     """The term's class-course cross-tab: given (e.g. read from the submissions job's output) or computed."""
     rows = class_course if class_course is not None else submissions_by_class_course(spark, base, term)
@@ -74,15 +84,19 @@ def class_completion(
 ) -> DataFrame:
     """Submissions against expected per class for one term, classes without submissions included.
 
-    The class-course cross-tab is summed to one row per class before it meets the class
-    table, so a class's target is counted once.
+    Marks are counted per class before they meet the class table, so a class's target is
+    counted once. ``class_course``, the stored class-course cross-tab of the term, spares
+    reading the marks.
     """
-    per_class = _class_course_rows(spark, base, term, class_course).groupBy("__cid").agg(
-        *[F.sum(c).alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
-    )
-    expectations = class_expectations(spark, base)
+    if class_course is None:
+        per_class = submissions_by_class(spark, base, term).withColumnRenamed("class_group_id", "__cid")
+    else:
+        per_class = _class_course_rows(spark, base, term, class_course).groupBy("__cid").agg(
+            *[F.sum(c).alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
+        )
+    expectations = _class_targets(spark, base)
     t = expectations.join(per_class, F.col("class_group_id") == F.col("__cid"), "left")
-    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
+    counts = [F.when(F.col("__counts"), F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(c) for c in (*config.TYPE_COLUMNS, "submitted")]
     t = t.select(*expectations.columns, *counts)
     return t.withColumn("completion", ratio("submitted", "expected")).select(*_COMPLETION_COLUMNS)
 
@@ -277,13 +291,12 @@ def school_completion_rank(spark: SparkSession, base: str, term: str = config.DE
 def registration_completion_matrix(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
     """Per school code, registration coverage and band next to submission completion.
 
-    A code listed more than once takes its row with the lowest position in its district
-    (then book and row). expected and submitted are null when the code has no
+    A code listed more than once takes its row with the lowest coverage (then book and row). expected and submitted are null when the code has no
     completion rows; completion is null when expected is null or 0.
     """
-    reg = school_registration(spark, base)
+    reg = school_registration_rows(spark, base)
     first = reg.groupBy("school_code").agg(
-        F.min(F.struct("position", "book", "row_num", "district", "coverage", "band")).alias("__r")
+        F.min(F.struct(F.col("coverage").isNull(), "coverage", "book", "row_num", "district", "band")).alias("__r")
     ).select("school_code", "__r.district", "__r.coverage", "__r.band")
     sums = national_school_summary(spark, base, term).groupBy(F.col("school_code").alias("__code")).agg(
         F.sum("expected").cast("bigint").alias("expected"), F.sum("submitted").cast("bigint").alias("submitted")

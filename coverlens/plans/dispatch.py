@@ -44,16 +44,11 @@ def report_districts(spark: SparkSession, base: str, term: str = config.DEFAULT_
         .groupBy("district")
         .agg(F.max(F.col("level").isNotNull()).alias("__level"), F.max(has_school).alias("__school"))
     )
-    parts = [
-        reg.select("district", F.lit("school_registration").alias("report")),
-        reg.select("district", F.lit("registration_bands").alias("report")),
-        flags.where("__level").select("district", F.lit("level_completion").alias("report")),
-        flags.where("__school").select("district", F.lit("school_completion").alias("report")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("district").isNotNull())
+    registration = F.array(F.lit("school_registration"), F.lit("registration_bands"))
+    completion = F.array_compact(F.array(F.when(F.col("__level"), F.lit("level_completion")), F.when(F.col("__school"), F.lit("school_completion"))))
+    return reg.where(F.col("district").isNotNull()).select("district", F.explode(registration).alias("report")).unionByName(
+        flags.select("district", F.explode(completion).alias("report"))
+    )
 
 
 def report_files(spark: SparkSession, base: str, run_date: dt.date | str | None = None,
@@ -66,7 +61,7 @@ def report_files(spark: SparkSession, base: str, run_date: dt.date | str | None
 
 
 def _message(run_date: dt.date | str | None) -> tuple[Column, Column]:
-    stamp = date_stamp(_run_date(run_date))
+    stamp = F.date_format(_run_date(run_date), "yyyy-MM-dd")
     subj_pre, subj_post = config.DISPATCH_SUBJECT.split("{date}")
     body_pre, body_post = config.DISPATCH_BODY.split("{date}")
     subject = F.concat(F.lit(subj_pre), stamp, F.lit(subj_post))
@@ -95,11 +90,10 @@ def dispatch_manifest_legacy(spark: SparkSession, base: str, run_date: dt.date |
 
     A recipient gets every file whose name contains their district as typed (trimmed,
     case-sensitive) and the run date stamp; ``misrouted`` counts files of other
-    districts. The file list has at most four files per district of the fixed place
-    tree, so it is broadcast for the substring match.
+    districts. The file list has at most four files per district, so the substring match stays small.
     """
     stamp = date_stamp(_run_date(run_date))
-    files = F.broadcast(report_files(spark, base, run_date, term).select(F.col("district").alias("file_district"), "file"))
+    files = report_files(spark, base, run_date, term).select(F.col("district").alias("file_district"), "file")
     contacts = inspector_contacts_ingest(spark, base)
     cond = F.col("file").contains(F.col("district")) & F.col("file").contains(stamp)
     matched = contacts.join(files, cond)

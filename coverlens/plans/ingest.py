@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,38 +51,51 @@ def marks_ingest(spark: SparkSession, base: str, out: str | None = None) -> Data
     ``<root>/curated/marks_quarantine``, and returns the curated table as written.
     """
     root = output_root(spark, base, out)
-    checked = checked_marks(spark, base)
+    checked = checked_marks(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     curated_path = os.path.join(root, "curated", "marks")
     quarantine_path = os.path.join(root, "curated", "marks_quarantine")
     checked.where(F.size("reasons") == 0).select(*MARK_COLUMNS).write.mode("overwrite").partitionBy(
         "academicTermId"
     ).parquet(curated_path)
     checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.unpersist()
     return spark.read.schema(schemas.MARKS).parquet(curated_path).select(*MARK_COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, batch_no: int) -> bool:
+def _committed(spark: SparkSession, target: str) -> dict[str, int]:
+    """Content names of the committed batches and their numbers."""
+    path = os.path.join(target, "_commits")
+    if not path_exists(spark, path):
+        return {}
+    return {r["content"]: r["batch"] for r in spark.read.schema("content string, batch int").parquet(path).collect()}
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> bool:
     """Merge one arriving batch of marks into the table kept at ``target``; False if already merged.
 
-    The table is log-structured: the batch is written to ``<target>/log/batch=<n>``
-    (replacing any partial attempt) and only then committed by ``<target>/_commits/<n>``.
-    Readers see committed batches only and keep, per id, the row of the latest batch, so
-    a commit never exposes an id twice and a restart simply redoes uncommitted batches.
-    Each commit costs the size of its batch, not of the table.
+    A batch is known by a checksum of its rows, so the same rows are merged once and any
+    others are new, wherever they came from. The table is log-structured: the batch is
+    written to ``<target>/log/batch=<n>`` under the next number (replacing a partial attempt)
+    and only then committed in ``<target>/_commits``. Readers see committed batches only and
+    keep, per id, the row of the latest batch, so a commit never exposes an id twice and a
+    restart redoes uncommitted batches. Each commit costs the size of its batch.
     """
-    marker = os.path.join(target, "_commits", f"batch={batch_no}")
-    if path_exists(spark, os.path.join(marker, "_SUCCESS")):
-        return False
     rows = batch.select(*MARK_COLUMNS).dropDuplicates(["id"])
-    rows.write.mode("overwrite").parquet(os.path.join(target, "log", f"batch={batch_no}"))
-    spark.range(1).select(F.lit(batch_no).alias("batch")).write.mode("overwrite").parquet(marker)
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*MARK_COLUMNS).cast("decimal(38,0)"))).first()
+    content, done = f"{n}:{total}", _committed(spark, target)
+    if content in done:
+        return False
+    number = max(done.values(), default=-1) + 1
+    rows.write.mode("overwrite").parquet(os.path.join(target, "log", f"batch={number}"))
+    commit = spark.range(1).select(F.lit(content).alias("content"), F.lit(number).alias("batch"))
+    commit.write.mode("overwrite").parquet(os.path.join(target, "_commits", f"n={number}"))
     return True
 
 
-def upsert_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], target: str) -> DataFrame:
-    """Merge batches in arrival order (skipping committed ones) and return the resulting table."""
-    for batch_no, batch in batches:
-        upsert_batch(spark, batch, target, batch_no)
+def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], target: str) -> DataFrame:
+    """Merge batches in arrival order (skipping those merged before) and return the resulting table."""
+    for batch in batches:
+        upsert_batch(spark, batch, target)
     return upserted_marks(spark, target)
 
 
@@ -92,8 +106,3 @@ def upserted_marks(spark: SparkSession, target: str) -> DataFrame:
     live = log.join(commits, "batch", "left_semi").withColumn("__age", -F.col("batch"))
     latest = first_per_group(live.drop("batch"), ["id"], ["__age"])
     return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MARKS.fields])
-
-
-def compact_upserts(spark: SparkSession, target: str, out: str) -> None:
-    """Fold the committed log into one snapshot at ``out`` (for periodic maintenance)."""
-    upserted_marks(spark, target).write.mode("overwrite").parquet(out)

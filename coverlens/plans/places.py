@@ -38,7 +38,7 @@ def school_places(spark: SparkSession, base: str) -> DataFrame:
         "location_id",
         "ownership_type",
     )
-    return schools.join(F.broadcast(places), F.col("location_id") == F.col("village_id"), "left").drop("village_id")
+    return schools.join(places, F.col("location_id") == F.col("village_id"), "left").drop("village_id")
 
 
 def location_tree_check(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +48,7 @@ def location_tree_check(spark: SparkSession, base: str) -> DataFrame:
     no_parent, province_with_parent, missing_parent and wrong_parent_level.
     """
     nodes = read_table(spark, base, "locations").select("id", "location_type", "parent_id")
-    parents = F.broadcast(nodes.select(F.col("id").alias("p_id"), F.col("location_type").alias("p_type")))
+    parents = nodes.select(F.col("id").alias("p_id"), F.col("location_type").alias("p_type"))
     above = F.create_map(
         *[x for child, parent in zip(config.PLACE_LEVELS[1:], config.PLACE_LEVELS[:-1]) for x in (F.lit(child), F.lit(parent))]
     )
@@ -85,7 +85,7 @@ def location_subtree_counts(spark: SparkSession, base: str) -> DataFrame:
     """
     nodes = read_table(spark, base, "locations").select("id", "location_type")
     ancestry = location_ancestry_iterative(spark, base)
-    covers = F.broadcast(
+    covers = (
         ancestry.select(F.col("id").alias("node"), F.explode(F.concat(F.array("id"), "ancestors")).alias("covered"))
     )
     classes = (
@@ -106,7 +106,7 @@ def location_subtree_counts(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("covered")
         .agg(F.sum("schools").alias("schools"), F.sum("classes").alias("classes"))
     )
-    return nodes.join(F.broadcast(rolled), nodes["id"] == rolled["covered"], "left").select(
+    return nodes.join(rolled, nodes["id"] == rolled["covered"], "left").select(
         "id",
         "location_type",
         F.coalesce("schools", F.lit(0)).cast("bigint").alias("schools"),
@@ -120,10 +120,10 @@ def unlocated_schools(spark: SparkSession, base: str) -> DataFrame:
     Reasons: no_location, unknown_location, not_village (type not exactly 'VILLAGE') and
     broken_chain (a village whose province cannot be reached).
     """
-    nodes = F.broadcast(
+    nodes = (
         read_table(spark, base, "locations").select(F.col("id").alias("node_id"), F.col("location_type").alias("node_type"))
     )
-    dim = F.broadcast(location_dim(spark, base).select("village_id", "province"))
+    dim = location_dim(spark, base).select("village_id", "province")
     schools = read_table(spark, base, "entity").select(F.col("id").alias("school_id"), F.col("code").alias("school_code"), "location_id")
     t = schools.join(nodes, F.col("location_id") == F.col("node_id"), "left").join(
         dim, F.col("location_id") == F.col("village_id"), "left"
@@ -139,7 +139,7 @@ def unlocated_schools(spark: SparkSession, base: str) -> DataFrame:
 
 def school_place_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Schools whose code's first four characters differ from the sector code of their village."""
-    dim = F.broadcast(location_dim(spark, base).select("village_id", "sector_code", "sector", "district"))
+    dim = location_dim(spark, base).select("village_id", "sector_code", "sector", "district")
     schools = read_table(spark, base, "entity").where(F.col("code").isNotNull())
     t = schools.join(dim, F.col("location_id") == F.col("village_id")).where(F.col("sector_code").isNotNull())
     t = t.select(

@@ -109,7 +109,7 @@ def district_registration(spark: SparkSession, base: str) -> DataFrame:
     )
     heads = district_headcount_ingest(spark, base)
     per_name = (
-        F.broadcast(districts).join(heads, F.col("__code") == F.col("district_code"))
+        districts.join(heads, F.col("__code") == F.col("district_code"))
         .groupBy("__name")
         .agg(F.sum("headcount").alias("headcount"))
     )

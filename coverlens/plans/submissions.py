@@ -136,6 +136,24 @@ def submissions_by_district(spark: SparkSession, base: str, term: str = config.D
     return _pivot_sums(t, ["province", "district"], fill_zero=False)
 
 
+def submissions_by_class(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
+    """Marks per class by assessment type for one term, with a total.
+
+    Only marks by a posting with a named teacher and in a known course count.
+    """
+    marks = term_marks(spark, base, [term], "classGroupId", "operator", "courseId", "assessmentType")
+    counts = marks.where(F.col("assessmentType").isin([code for code, _ in _TYPE_VALUES])).groupBy(
+        "classGroupId", "operator", "courseId", "assessmentType"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    courses = dim(spark, base, "courses").where(F.col("name").isNotNull()).select(F.col("id").alias("__course"))
+    named = operator_dim(spark, base).where(F.col("teacher").isNotNull()).select(F.col("operator").alias("__op"))
+    known = counts.join(courses, F.col("courseId") == F.col("__course"), "left_semi").join(
+        named, F.col("operator") == F.col("__op"), "left_semi"
+    )
+    table = _pivot_sums(known.withColumnRenamed("classGroupId", "class_group_id"), ["class_group_id"], fill_zero=True)
+    return table.withColumn("submitted", sum((F.col(c) for c in config.TYPE_COLUMNS), F.lit(0)))
+
+
 CLASS_COURSE_KEYS = (
     "province", "district", "district_code", "school_name", "grade", "stream", "class_group_id", "teacher", "course",
 )
@@ -399,7 +417,7 @@ def approval_turnaround_quantiles(spark: SparkSession, base: str, accuracy: int
     return out.select("district", "approved", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float = 0.01) -> DataFrame:
+def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float = 0.0025) -> DataFrame:
     """Approximately the ``top`` courses with most marks per education level.
 
     Distinct marks are counted with HyperLogLog sketches per (class, course), merged per
@@ -419,7 +437,7 @@ def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float
     )
 
 
-def distinct_teachers_submitting_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def distinct_teachers_submitting_approx(spark: SparkSession, base: str, rsd: float = 0.0025) -> DataFrame:
     """Approximate distinct submitting postings per district and term (HyperLogLog).
 
     Copies of a mark share its posting, so no de-duplication by id is needed here.

@@ -20,19 +20,21 @@ from coverlens import config
 from coverlens.functions.columns import strip_ws
 from coverlens.operators.lineage import shared_dir
 
-# Cell texts read as missing from CSV exports (compared after trimming).
+# Cell texts read as missing from CSV exports (compared exactly).
 CSV_NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None", "#N/A")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header row into ``schema``.
 
-    Every column is read as text, trimmed, null tokens become null, and then each declared
-    column is selected by name and cast, so leading zeros in codes survive and a column
-    order change in the export does no harm. ``encoding`` covers Latin-1 hand-offs.
+    Declared columns are taken by name, so their order in the file does not matter. A cell
+    that is empty or one of ``CSV_NULL_TOKENS`` is missing; other text stays as it is, with
+    leading zeros and outer spaces. ``encoding`` covers Latin-1 hand-offs. Without
+    ``multi_line``, for exports whose values hold no line breaks, a large file is split over tasks.
     """
     raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("encoding", encoding).option("inferSchema", False).csv(path)
     )
     present = set(raw.columns)
@@ -41,9 +43,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = strip_ws(F.col(f"`{field.name}`"))
+        text = F.col(f"`{field.name}`")
         clean = F.when(text.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(text)
-        cols.append(clean.try_cast(field.dataType).alias(field.name) if field.dataType != T.StringType() else clean.alias(field.name))
+        typed = clean if field.dataType == T.StringType() else strip_ws(clean).try_cast(field.dataType)
+        cols.append(typed.alias(field.name))
     return raw.select(*cols)
 
 
@@ -129,10 +132,15 @@ def report_catalog(spark: SparkSession, root: str, run_date: dt.date) -> DataFra
     and derives ``'<district> <report>_<dd_MMM>.csv'`` from the folder names.
     """
     pattern = os.path.join(root, "*", f"run_date={run_date.isoformat()}", "district_key=*", "*.csv")
+    fs, places = _file_system(spark, pattern)
+    if not fs.globStatus(places):
+        return spark.createDataFrame([], "path string, report string, district string, file string")
     files = spark.read.format("binaryFile").load(pattern).select("path")
     parts = F.split(F.col("path"), "/")
     report = F.element_at(parts, -4)
-    district = F.expr("reflect('java.net.URLDecoder', 'decode', substring(element_at(split(path, '/'), -2), 14), 'UTF-8')")
+    # Folder names escape special characters as %XX; a plus sign stands for itself.
+    folder = F.replace(F.substring(F.element_at(parts, -2), 14, 1 << 20), F.lit("+"), F.lit("%2B"))
+    district = F.url_decode(folder)
     stamp = F.date_format(F.lit(run_date).cast("date"), "dd_MMM")
     return files.select(
         "path", report.alias("report"), district.alias("district"),
@@ -150,13 +158,29 @@ def output_root(spark: SparkSession, base: str, out: str | None = None) -> str:
     if out:
         return out
     root = spark.conf.get("coverlens.output.dir", None) or os.path.join(shared_dir(spark), "coverlens-reports")
-    tag = hashlib.sha1(os.path.abspath(base).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, base).encode("utf-8")).hexdigest()[:12]
     return os.path.join(root, tag)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, the same from every working folder."""
+    fs, p = _file_system(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a single file, by its time and size; empty for a folder."""
+    fs, p = _file_system(spark, path)
+    status = fs.getFileStatus(p)
+    return "" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the file system the path belongs to."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))

@@ -61,6 +61,3 @@ TABLES: dict[str, T.StructType] = {
 # Tables whose size is fixed by the domain (a country's place tree, its grades, levels,
 # subjects and calendar), so they may be broadcast to every task.
 FIXED_SIZE_TABLES = frozenset({"locations", "grades", "levels", "courses", "periods"})
-
-# Columns that hold secrets; readers of accounts drop them as soon as flags are derived.
-SECRET_COLUMNS = ("password", "ussd_pin")

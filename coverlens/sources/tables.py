@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.sources import schemas
+from coverlens.sources.files import csv_scan, file_version, path_exists
 
 
 def table_path(base: str, name: str) -> str:
@@ -20,9 +21,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     Columns are selected by name and cast to the declared type, so an export with extra
     columns or a wider integer type still reads the same. Column pruning and filters
-    reach the Parquet scan because this is a plain projection over it.
+    reach the Parquet scan because this is a plain projection over it. Where the folder has
+    no Parquet table of that name, the CSV export ``<name>.csv`` is read instead, in UTF-8
+    unless the setting ``coverlens.csv.encoding.<name>`` names another encoding.
     """
     schema = schemas.TABLES[name]
+    export = os.path.join(base, f"{name}.csv")
+    if not path_exists(spark, table_path(base, name)) and path_exists(spark, export):
+        encoding = spark.conf.get(f"coverlens.csv.encoding.{name}", "UTF-8")
+        multi_line = spark.conf.get("coverlens.csv.multiline", "true") == "true"
+        return csv_scan(spark, export, schema, encoding, multi_line)
     df = spark.read.parquet(table_path(base, name))
     present = set(df.columns)
     cols = []
@@ -38,16 +46,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def dim(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a fixed-size dimension and mark it for broadcast.
+    """Read a dimension whose size is set by the domain, such as levels or periods.
 
-    Only tables in ``schemas.FIXED_SIZE_TABLES`` qualify: their row count is bounded by
-    the domain, not by the data volume, so shipping them to every task is safe at any
-    scale. Growing tables are left to the adaptive planner, which broadcasts them only
-    when their measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
+    Whether it is broadcast is the planner's choice by its measured size.
     """
     if name not in schemas.FIXED_SIZE_TABLES:
-        raise ValueError(f"{name} grows with the data and must not be broadcast unconditionally")
-    return F.broadcast(read_table(spark, base, name))
+        raise ValueError(f"{name} grows with the data")
+    return read_table(spark, base, name)
 
 
 def distinct_marks(spark: SparkSession, base: str, *cols: str) -> DataFrame:
@@ -70,6 +75,6 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if file_version(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)

@@ -8,6 +8,7 @@ correctly; a header name that is absent falls back to its usual position.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coverlens import config
 from coverlens.functions.columns import is_digits, normalise_key, parse_count, strip_ws
+from coverlens.sources.files import output_root
 from coverlens.sources.tables import read_table
 
 
@@ -77,13 +79,23 @@ def school_headcount_ingest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def school_headcount_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of the school headcount workbooks that have no usable school code."""
-    lines = _school_headcount_lines(spark, base)
-    return lines.where(~F.coalesce(is_digits(strip_ws("raw_code")), F.lit(False))).select(
-        "book", "row_num", F.col("raw_code").alias("school_code"), F.col("raw_name").alias("school_name"),
-        F.col("raw_count").alias("headcount_text"), F.lit("non_code").alias("reason"),
+def school_headcount_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lines of the school headcount workbooks that are no roster rows, with the reason.
+
+    These are the lines that ``school_headcount_ingest`` leaves out. ``reason`` is ``empty_row``
+    if no cell has text, ``no_code`` if only the code is missing, and ``bad_code`` if the code is
+    not all digits. The table is written to ``<root>/curated/school_headcount_quarantine``.
+    """
+    lines = _school_headcount_lines(spark, base).where(~F.coalesce(is_digits(strip_ws("raw_code")), F.lit(False)))
+    cells = sheet_rows(spark, base, config.SCHOOL_HEADCOUNT_BOOKS, config.SCHOOL_HEADCOUNT_SHEET).select("book", "row_num", "cells")
+    has_text = lambda c: F.coalesce(strip_ws(c), F.lit("")) != ""
+    reason = (
+        F.when(has_text(F.col("raw_code")), "bad_code")
+        .when(F.exists(F.coalesce("cells", F.array().cast("array<string>")), has_text), "no_code").otherwise("empty_row")
     )
+    path = os.path.join(output_root(spark, base, out), "curated", "school_headcount_quarantine")
+    lines.join(cells, ["book", "row_num"]).select("book", "row_num", "cells", reason.alias("reason")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def district_headcount_ingest(spark: SparkSession, base: str) -> DataFrame:

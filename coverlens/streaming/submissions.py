@@ -8,8 +8,7 @@ folder: version ``v=<batch>`` is written in full and then marked committed, so a
 replayed after a failure rewrites the same version and readers only see committed ones.
 Restarting with the same checkpoint resumes from the last committed offsets.
 
-For large id sets, run with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so de-duplication state spills to disk.
+``session.build_session`` sets the RocksDB state store, so de-duplication state is kept on disk.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ from coverlens.functions.columns import ratio
 from coverlens.operators.lineage import shared_dir
 from coverlens.plans.completion import class_expectations
 from coverlens.plans.submissions import class_dim, term_ids
-from coverlens.sources.tables import stream_table
+from coverlens.sources.files import file_version, qualified
+from coverlens.sources.tables import stream_table, table_path
 
 
 def _committed_versions(spark: SparkSession, target: str) -> list[int]:
@@ -131,7 +131,14 @@ def class_completion_view(spark: SparkSession, base: str, target: str) -> DataFr
 
 
 def _stream_home(spark: SparkSession, base: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(base).encode("utf-8")).hexdigest()[:12]
+    """Where a stream over ``base`` keeps its progress and counts.
+
+    A stream never reads a file of the same name twice. An export kept as one file is replaced
+    as a whole, so each version of it is counted afresh in a home of its own; files added to
+    a folder continue the counts of that folder.
+    """
+    marks = table_path(base, "marks")
+    tag = hashlib.sha1(f"{qualified(spark, marks)} {file_version(spark, marks)}".encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "coverlens-streams", tag, name)
 
 
