@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,17 @@ _PARTS = re.compile(r"(?<=\S) (?=\S)")
 CACHED_PARTS = 1 << 20
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters by which the vocabulary writes bytes: printable Latin-1 characters stand for
+    themselves, the other bytes for the characters from 256 on, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b if b in plain else 256 + others.index(b)) for b in range(256)}
+
+
+_LETTERS = _byte_letters()
+
+
 class PartEncoder:
     """Encodes texts by their parts between spaces, keeping the ids of parts seen before."""
 
@@ -42,10 +54,16 @@ class PartEncoder:
         # A full stop or comma after a letter is a token of its own.
         stems = {part: part[:-1] for part in fresh if part[-1] in self.marks and part[-2:-1].isalpha()}
         wanted = list((fresh - stems.keys()) | {stem for stem in stems.values() if stem not in self.known})
+        # A part of letters only is one word to the tokenizer, whose model takes it without further splitting.
+        model = self.tokenizer.model
+        for part in [part for part in wanted if part.isalpha()]:
+            word = f" {part}".encode().decode("latin-1").translate(_LETTERS)
+            self.known[part] = array("i", [t.id for t in model.tokenize(word)]).tobytes()
+        wanted = [part for part in wanted if part not in self.known]
         # Only a text's first part lacks the space before it.
         heads = [row[0] for row in parts]
         found = self.tokenizer.encode_batch_fast([" " + part for part in wanted] + heads, add_special_tokens=False)
-        ids = [np.array(x.ids, dtype=np.int32).tobytes() for x in found]
+        ids = [array("i", x.ids).tobytes() for x in found]
         self.known.update(zip(wanted, ids))
         self.known.update({part: self.known[stem] + self.marks[part[-1]] for part, stem in stems.items()})
         out = [head + b"".join(map(self.known.__getitem__, row[1:])) for head, row in zip(ids[len(wanted):], parts)]
