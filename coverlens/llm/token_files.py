@@ -38,6 +38,13 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
+def text_parts(text: str) -> list[str]:
+    """A text cut at its lone spaces, which are left out."""
+    lone = text.replace("\n", "").isprintable() and not any(x in text for x in ("  ", " \n", "\n "))
+    # With no white space but lone spaces and line breaks, plain splitting gives the same parts sooner.
+    return text.split(" ") if lone and text[:1] != " " and text[-1:] != " " else _PARTS.split(text)
+
+
 class PartEncoder:
     """Encodes texts by their parts between spaces, keeping the ids of parts seen before."""
 
@@ -49,7 +56,7 @@ class PartEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        parts = [_PARTS.split(text) for text in texts]
+        parts = [text_parts(text) for text in texts]
         fresh = {part for row in parts for part in row[1:] if part not in self.known}
         # A full stop or comma after a letter is a token of its own.
         stems = {part: part[:-1] for part in fresh if part[-1] in self.marks and part[-2:-1].isalpha()}
@@ -101,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 yield pa.RecordBatch.from_arrays([batch.column(0), tokens], [key, "tokens"])
 
     encoded = rows.mapInArrow(encode, extended(docs.select(key), "tokens array<int>"))
-    encoded.write.option("orc.bloom.filter.columns", key).option("compression", "zstd").orc(path)
+    encoded.write.option("orc.bloom.filter.columns", key).option("compression", "lz4").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_round_trip(spark, scratch):
 def test_parts_are_encoded_as_within_the_whole():
     with open(TOKENIZER, encoding="utf-8") as f:
         definition = f.read()
-    texts = ["a  b   c", " lead", "trail ", "it's 'quoted' don 't", "x \n y\n\n z \t1 23", "é ü  w", "", " ", "a\x1c b \x85 c", "1 2. 3 , 4!", "a bc. bc, bc d. é. 5. .. x", "a it's. don't, 's."]
+    texts = ["a  b   c", " lead", "trail ", "it's 'quoted' don 't", "x \n y\n\n z \t1 23", "é ü  w", "", " ", "a\x1c b \x85 c", "1 2. 3 , 4!", "a bc. bc, bc d. é. 5. .. x", "a it's. don't, 's.", "a b\nc d", "a\n b", "a \nb", "a\tb c", "a\u3000 b", "x y\n"]
     plain = Tokenizer.from_str(definition)
     want = [plain.encode(t, add_special_tokens=False).ids for t in texts * 2]
     encoder = PartEncoder(definition)
