@@ -20,11 +20,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near copies; of equal rows one stays."""
-    prints = cut_lineage(simhash.with_fingerprints(docs, ["doc_id"], shingle=3))
-    groups = simhash.near_duplicate_groups(prints, bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document of smallest id of each group of near copies; of equal rows one stays.
+
+    Rows are told apart by id and text, so a null or repeated id costs no document of another
+    group. A document without an id only stays if no other of its group has one.
+    """
+    row = F.xxhash64("doc_id", "text")
+    prints = cut_lineage(simhash.with_fingerprints(docs, ["doc_id", row.alias("row")], shingle=3))
+    groups = simhash.near_duplicate_groups(prints, key="row", bits=3)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("__first"))
+    kept = docs.withColumn("__row", row).join(first, F.col("__row") == F.col("__first"), "left_semi")
+    return kept.dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
