@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 
 from coverlens.llm.arrow import extended
 
-# The tokenizer never joins what stands on either side of a lone space: the space starts the
-# next token. So a text may be cut there and each part encoded once, however often it occurs.
-_PARTS = re.compile(r"(?<=\S) (?=\S)")
+# The tokenizer never joins what stands on either side of a lone space or line break: the space
+# starts the next token, the line break is one. So a text may be cut there and each part encoded
+# once, however often it occurs.
+_PARTS = re.compile(r"(?<=\S)(?: (?=\S)|(?=\n\S))")
 CACHED_PARTS = 1 << 20
 
 
@@ -39,43 +40,62 @@ _LETTERS = _byte_letters()
 
 
 def text_parts(text: str) -> list[str]:
-    """A text cut at its lone spaces, which are left out."""
-    lone = text.replace("\n", "").isprintable() and not any(x in text for x in ("  ", " \n", "\n "))
-    # With no white space but lone spaces and line breaks, plain splitting gives the same parts sooner.
-    return text.split(" ") if lone and text[:1] != " " and text[-1:] != " " else _PARTS.split(text)
+    """A text cut at its lone spaces, which are left out, and before its lone line breaks."""
+    lone = text.replace("\n", "").isprintable() and not any(x in text for x in ("  ", " \n", "\n ", "\n\n"))
+    if lone and text.strip(" \n") == text:
+        # With no white space but lone spaces and line breaks, plain splitting gives the same parts sooner.
+        return text.replace("\n", " \n").split(" ")
+    return _PARTS.split(text)
+
+
+class PartIds(dict[str, bytes]):
+    """The ids of text parts as 32-bit integers, found when a part is first asked for.
+
+    A part follows a space that is left out, unless it starts with a line break.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.marks = {mark: self.whole(mark) for mark in ".,\n"}
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text as it stands."""
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        stem, last = part[:-1], part[-1]
+        if part.isalpha() or (part[0] == "\n" and part[1:].isalpha()):
+            # Letters only are one word to the tokenizer, whose model takes it without further splitting.
+            before, word = (self.marks["\n"], part[1:]) if part[0] == "\n" else (b"", " " + part)
+            letters = word.encode().decode("latin-1").translate(_LETTERS)
+            ids = before + array("i", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        elif last in self.marks and stem[-1:].isalpha():
+            # A full stop or comma after a letter is a token of its own.
+            ids = self[stem] + self.marks[last]
+        else:
+            ids = self.whole(part if part[0] == "\n" else " " + part)
+        self[part] = ids
+        return ids
 
 
 class PartEncoder:
-    """Encodes texts by their parts between spaces, keeping the ids of parts seen before."""
+    """Encodes texts by their parts, keeping the ids of parts seen before."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, dtype=np.int32).tobytes() for m in ".,"}
+        self.known = PartIds(definition)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        parts = [text_parts(text) for text in texts]
-        fresh = {part for row in parts for part in row[1:] if part not in self.known}
-        # A full stop or comma after a letter is a token of its own.
-        stems = {part: part[:-1] for part in fresh if part[-1] in self.marks and part[-2:-1].isalpha()}
-        wanted = list((fresh - stems.keys()) | {stem for stem in stems.values() if stem not in self.known})
-        # A part of letters only is one word to the tokenizer, whose model takes it without further splitting.
-        model = self.tokenizer.model
-        for part in [part for part in wanted if part.isalpha()]:
-            word = f" {part}".encode().decode("latin-1").translate(_LETTERS)
-            self.known[part] = array("i", [t.id for t in model.tokenize(word)]).tobytes()
-        wanted = [part for part in wanted if part not in self.known]
-        # Only a text's first part lacks the space before it.
-        heads = [row[0] for row in parts]
-        found = self.tokenizer.encode_batch_fast([" " + part for part in wanted] + heads, add_special_tokens=False)
-        ids = [array("i", x.ids).tobytes() for x in found]
-        self.known.update(zip(wanted, ids))
-        self.known.update({part: self.known[stem] + self.marks[part[-1]] for part, stem in stems.items()})
-        out = [head + b"".join(map(self.known.__getitem__, row[1:])) for head, row in zip(ids[len(wanted):], parts)]
-        if len(self.known) > CACHED_PARTS:
-            self.known.clear()
+        out = []
+        for text in texts:
+            head, *rest = text_parts(text)
+            # Only a text's first part lacks the space before it.
+            out.append(self.known.whole(head) + b"".join(map(self.known.__getitem__, rest)))
+            if len(self.known) > CACHED_PARTS:
+                self.known.clear()
         return out
 
 
