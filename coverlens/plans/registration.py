@@ -380,3 +380,38 @@ def staff_multi_school_postings(spark: SparkSession, base: str) -> DataFrame:
         "staff_id", "names", "schools", "school_ids"
     )
 
+
+def account_school_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts at a school where their holder has no active posting, though they have one elsewhere.
+
+    ``posted_school_ids`` lists the schools of the person's active postings.
+    """
+    active = read_table(spark, base, "staff_registration").where("status = 'ACTIVE' and staff_id is not null")
+    posted = active.groupBy(F.col("staff_id").alias("__staff")).agg(F.array_sort(F.collect_set("school_id")).alias("posted_school_ids"))
+    districts = school_places(spark, base).select(F.col("school_id").alias("__sid"), "district")
+    accounts = read_table(spark, base, "users").select(F.col("id").alias("user_id"), "staff_id", "school_id")
+    elsewhere = accounts.join(posted, F.col("staff_id") == F.col("__staff")).where(
+        F.col("school_id").isNotNull() & ~F.array_contains("posted_school_ids", F.col("school_id"))
+    )
+    return elsewhere.join(districts, F.col("school_id") == F.col("__sid"), "left").select(
+        "user_id", "staff_id", "school_id", "district", "posted_school_ids"
+    )
+
+
+def district_coverage_history(spark: SparkSession, base: str) -> DataFrame:
+    """Registration coverage per district and report date, with the change since the district's last report.
+
+    Spellings of places were corrected over time, so names are compared trimmed and in lower
+    case. Days without a report have no row.
+    """
+    place = [F.lower(F.trim(F.col(c))).alias(c) for c in ("province", "district")]
+    lines = read_table(spark, base, "registration_snapshots").groupBy("run_date", *place).agg(
+        F.sum("registered").alias("registered"), F.sum("headcount").alias("headcount")
+    ).withColumn("coverage", ratio("registered", "headcount"))
+    earlier = Window.partitionBy("province", "district").orderBy("run_date")
+    return lines.select(
+        "run_date", "province", "district", "registered", "headcount", "coverage",
+        F.lag("run_date").over(earlier).alias("previous_date"),
+        (F.col("registered") - F.lag("registered").over(earlier)).alias("new_registered"),
+        (F.col("coverage") - F.lag("coverage").over(earlier)).alias("coverage_change"),
+    )

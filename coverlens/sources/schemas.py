@@ -42,6 +42,7 @@ LEVELS = _struct(("id", _L), ("title", _S), ("short_name", _S))
 COURSES = _struct(("id", _L), ("name", _S), ("level_id", _L))
 PERIODS = _struct(("id", _L), ("name", _S), ("parent_id", _L), ("start_date", T.DateType()), ("end_date", T.DateType()))
 SHEET_ROWS = _struct(("book", _S), ("sheet", _S), ("row_num", T.IntegerType()), ("cells", T.ArrayType(_S)))
+REGISTRATION_SNAPSHOTS = _struct(("run_date", T.DateType()), ("province", _S), ("district", _S), ("registered", _L), ("headcount", _L))
 
 TABLES: dict[str, T.StructType] = {
     "marks": MARKS,
@@ -56,6 +57,7 @@ TABLES: dict[str, T.StructType] = {
     "courses": COURSES,
     "periods": PERIODS,
     "sheet_rows": SHEET_ROWS,
+    "registration_snapshots": REGISTRATION_SNAPSHOTS,
 }
 
 # Tables whose size is fixed by the domain (a country's place tree, its grades, levels,
