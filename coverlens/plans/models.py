@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.functions.columns import strip_ws
+from coverlens.operators.lineage import cut_lineage
 from coverlens.plans.completion import national_school_summary
 from coverlens.plans.registration import registered_staff
 from coverlens.sources.tables import read_table
@@ -88,7 +89,8 @@ def school_completion_risk_model(spark: SparkSession, base: str, this_term: str
         F.sum("web").cast("double").alias("web"), F.sum("ussd").cast("double").alias("ussd"),
     )
     t = now.join(nxt, "school_code").join(reg, "school_code", "left").na.fill(0.0, ["registered", "web", "ussd"])
-    t = t.withColumn("comp1", F.col("sub1") / F.col("exp1")).withColumn("log_exp1", F.log1p("exp1"))
+    # Scaling, fitting and scoring all read these rows; stored, the marks are read for them once.
+    t = cut_lineage(t.withColumn("comp1", F.col("sub1") / F.col("exp1")).withColumn("log_exp1", F.log1p("exp1")))
     cols = ["comp1", "sub1", "exp1", "log_exp1", "registered", "web", "ussd"]
     train = t.where(~F.col("school_code").endswith("0")).withColumn("label_d", F.col("label").cast("double"))
     pipeline = Pipeline(stages=[
