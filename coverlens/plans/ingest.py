@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from coverlens.operators.aggregates import first_per_group
 from coverlens.sources import schemas
-from coverlens.sources.files import output_root, path_exists
-from coverlens.sources.tables import dim, read_table
+from coverlens.sources.files import csv_scan, output_root, path_exists
+from coverlens.sources.tables import dim, read_table, table_path
 
 MARK_COLUMNS = [f.name for f in schemas.MARKS.fields]
 
@@ -106,3 +107,43 @@ def upserted_marks(spark: SparkSession, target: str) -> DataFrame:
     live = log.join(commits, "batch", "left_semi").withColumn("__age", -F.col("batch"))
     latest = first_per_group(live.drop("batch"), ["id"], ["__age"])
     return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MARKS.fields])
+
+
+EXPORTS = ("marks", "users", "staff", "staff_registration", "entity", "class_group", "locations", "grades", "levels", "courses", "periods")
+SECRETS = ("password", "ussd_pin")
+EXPORT_ENCODINGS = {"entity": "ISO-8859-1"}
+
+
+def csv_exports_ingest(spark: SparkSession, exports: str, out: str | None = None) -> DataFrame:
+    """Load the CSV exports in ``exports`` into typed tables and account for every column loaded.
+
+    Each ``<export>.csv`` becomes ``<root>/curated/exports/<export>.parquet``, which every report can
+    read in place of the export. Password and PIN hashes are never written: ``1`` marks an account that
+    has one. Returns per export and column the number of ``rows``, of ``filled`` and of distinct
+    values, and the ``characters`` of text columns.
+    """
+    folder = os.path.join(output_root(spark, exports, out), "curated", "exports")
+    profiles = []
+    for name in EXPORTS:
+        table = csv_scan(spark, os.path.join(exports, f"{name}.csv"), schemas.TABLES[name], EXPORT_ENCODINGS.get(name, "UTF-8"))
+        flags = {c: F.when(F.col(c).isNotNull(), F.lit("1")) for c in SECRETS if c in table.columns}
+        path = table_path(folder, name)
+        table.withColumns(flags).write.mode("overwrite").parquet(path)
+        profiles.append(_column_profile(spark.read.parquet(path).drop(*SECRETS), name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _column_profile(table: DataFrame, export: str) -> DataFrame:
+    """Rows, filled and distinct values and characters per column; equal values are counted before they are compared."""
+    columns = table.sparkSession.createDataFrame([(c, kind == "string") for c, kind in table.dtypes], "column_name string, is_text boolean")
+    cells = table.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in table.columns])).alias("cell"))
+    values = cells.groupBy("cell.name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("characters"),
+    )
+    zero = F.lit(0).cast("long")
+    return columns.join(counts, F.col("column_name") == F.col("name"), "left").select(
+        F.lit(export).alias("export"), "column_name", *[F.coalesce(c, zero).alias(c) for c in ("rows", "filled", "distinct_values")],
+        F.when(F.col("is_text"), F.coalesce("characters", zero)).alias("characters"),
+    )

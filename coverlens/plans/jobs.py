@@ -164,6 +164,30 @@ def report_dispatch_run(spark: SparkSession, base: str, run_date: dt.date | str
     return spark.read.schema(MANIFEST_SCHEMA).json(path)
 
 
+INSPECTOR_FILE_SCHEMA = (
+    "district string, sector string, village string, cell string, school_code string, school_name string, total_teachers string, "
+    "registered bigint, not_registered bigint, coverage double, band string, position int"
+)
+
+
+def school_registration_files(spark: SparkSession, base: str, run_date: dt.date | str | None = None, out: str | None = None) -> DataFrame:
+    """Write each district's school registration as the CSV file its inspector opens; return the rows read back.
+
+    ``total_teachers`` says ``school not found`` where the rosters give no headcount. Files are in
+    the order of ``position``. A rerun replaces the files of its run date only.
+    """
+    rows = registration.school_registration(spark, base).select(
+        "district", "sector", "village", "cell", "school_code", "school_name",
+        F.coalesce(F.col("headcount").cast("string"), F.lit("school not found")).alias("total_teachers"), "registered",
+        F.coalesce("shortfall", F.lit(0)).alias("not_registered"), "coverage", "band", "position",
+    )
+    path = partitioned_csv_sink(
+        rows, output_root(spark, base, out), "inspector_school_registration", run_date_value(run_date), order_by=[F.col("position")]
+    )
+    written = spark.read.schema(INSPECTOR_FILE_SCHEMA).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return written.select(*[F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in written.drop("district_key").dtypes])
+
+
 STAGES = ("registration", "submissions", "completion", "dispatch")
 
 

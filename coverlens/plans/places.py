@@ -151,3 +151,36 @@ def school_place_conflicts(spark: SparkSession, base: str) -> DataFrame:
         "district",
     )
     return t.where(F.col("code_prefix") != F.col("sector_code"))
+
+
+def school_place_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Every school with a sector, district and province, from its location or else from its code.
+
+    The location's first SECTOR on the way up wins (``source`` is ``location``), at any depth, so a
+    school filed under a cell or a misplaced village is found too. Otherwise the sector whose code
+    begins the school code is taken (``code``; lowest id of several). Case of types is ignored.
+    A district or province of the wrong type stays null.
+    """
+    nodes = read_table(spark, base, "locations").withColumn("type", F.upper("location_type"))
+    sectors = nodes.where(F.col("type") == "SECTOR")
+    district, province = nodes.alias("d"), nodes.alias("p")
+    is_district = (F.col("s.parent_id") == F.col("d.id")) & (F.col("d.type") == "DISTRICT")
+    is_province = (F.col("d.parent_id") == F.col("p.id")) & (F.col("p.type") == "PROVINCE") & F.col("d.name").isNotNull()
+    placed = sectors.alias("s").join(district, is_district, "left").join(province, is_province, "left").select(
+        F.col("s.id").alias("sector_id"), F.col("s.name").alias("sector"), F.col("d.name").alias("district"), F.col("p.name").alias("province")
+    )
+    way_up = location_ancestry_iterative(spark, base).select(
+        F.col("id").alias("node_id"), F.posexplode(F.concat(F.array("id"), "ancestors")).alias("steps", "__above")
+    )
+    by_node = way_up.join(sectors.select(F.col("id").alias("__above")), "__above").groupBy("node_id").agg(
+        F.min_by("__above", "steps").alias("__near")
+    )
+    by_code = sectors.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("__code")).agg(F.min("id").alias("__named"))
+    schools = read_table(spark, base, "entity").select(
+        F.col("id").alias("school_id"), F.col("code").alias("school_code"), "location_id", code_prefix(strip_ws("code"), 4).alias("__prefix")
+    )
+    found = schools.join(by_node, F.col("location_id") == F.col("node_id"), "left").join(by_code, F.col("__prefix") == F.col("__code"), "left")
+    source = F.when(F.col("__near").isNotNull(), F.lit("location")).when(F.col("__named").isNotNull(), F.lit("code"))
+    return found.join(placed, F.coalesce("__near", "__named") == F.col("sector_id"), "left").select(
+        "school_id", "school_code", "sector_id", "sector", "district", "province", source.alias("source")
+    )

@@ -21,7 +21,7 @@ from coverlens.functions.columns import strip_ws
 from coverlens.operators.lineage import shared_dir
 
 # Cell texts read as missing from CSV exports (compared exactly).
-CSV_NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None", "#N/A")
+CSV_NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan")
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:

@@ -6,9 +6,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverlens.plans.completion import class_completion, level_completion
-from coverlens.sources.files import csv_sink, partitioned_csv_sink, report_catalog
+from coverlens.plans.jobs import school_registration_files
+from coverlens.plans.registration import school_registration
+from coverlens.sources.files import csv_scan, csv_sink, partitioned_csv_sink, report_catalog
 from coverlens.sources.tables import read_table
 from coverlens.sources.workbooks import school_headcount_ingest, school_headcount_quarantine, sheet_rows
 from tests.conftest import assert_same_rows, data_dir
@@ -76,3 +79,26 @@ def test_every_roster_line_is_used_or_set_aside(spark, scratch):
     used = school_headcount_ingest(spark, base)
     assert {r[0] for r in aside.select("reason").distinct().collect()} <= {"empty_row", "no_code", "bad_code"} and aside.count() > 0
     assert_same_rows(used.select("book", "row_num").collect() + aside.select("book", "row_num").collect(), lines.select("book", "row_num").collect())
+
+
+def test_csv_keeps_awkward_text(spark, scratch):
+    texts = ['a,b', '"', 'say ""', "two\nlines", "cr\rlf\r\nend", " outer ", "\\", 'back\\"slash', "É", "0101", "#x", "\ttab\t", "\r"]
+    rows = [(i, t, t) for i, t in enumerate(texts)]
+    schema = "id long, name string, last string"
+    csv_sink(spark.createDataFrame(rows, schema), os.path.join(scratch, "t.csv"), single_file=True)
+    back = csv_scan(spark, os.path.join(scratch, "t.csv"), T.StructType.fromDDL(schema))
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_inspector_files_replace_their_date_only(spark, scratch):
+    base = data_dir("odd")
+    want = school_registration(spark, base).select(
+        "district", "position", F.coalesce(F.col("headcount").cast("string"), F.lit("school not found")), F.nullif("school_name", F.lit(""))
+    ).collect()
+    columns = ["district", "position", "total_teachers", "school_name"]
+    other = school_registration_files(spark, base, "2024-03-04", scratch)
+    for _ in range(2):
+        assert_same_rows(school_registration_files(spark, base, DAY, scratch).select(*columns).collect(), want)
+    assert other.count() == len(want)
+    files = report_catalog(spark, scratch, DAY).collect()
+    assert len(files) == len({f["district"] for f in files}) == len({r["district"] for r in want})
