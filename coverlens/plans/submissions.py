@@ -79,7 +79,10 @@ def submission_facts(spark: SparkSession, base: str) -> DataFrame:
     periods = dim(spark, base, "periods").select("id", "name")
     courses = dim(spark, base, "courses").select(F.col("id").alias("__course"), F.col("name").alias("course"))
     types = F.create_map(*[x for code, title, _ in config.ASSESSMENT_TYPES for x in (F.lit(code), F.lit(title))])
-    ops = operator_dim(spark, base).withColumnRenamed("operator", "__op")
+    ops = operator_dim(spark, base).select(F.col("operator").alias("__op"), "staff_id", "teacher")
+    # Marks without an operator match nobody; their own ids as second key spread them over the tasks.
+    # The other side's second key is a product, as the planner drops a constant one.
+    spread = F.when(F.col("operator").isNull(), F.col("id")).otherwise(0)
     t = (
         marks.join(classes, F.col("classGroupId") == F.col("__cid"), "left")
         .join(courses, F.col("courseId") == F.col("__course"), "left")
@@ -87,7 +90,7 @@ def submission_facts(spark: SparkSession, base: str) -> DataFrame:
               F.col("academicYearId") == F.col("__year"), "left")
         .join(periods.select(F.col("id").alias("__tid"), F.col("name").alias("academic_term")),
               F.col("academicTermId") == F.col("__tid"), "left")
-        .join(ops, F.col("operator") == F.col("__op"), "left")
+        .join(ops, (F.col("operator") == F.col("__op")) & (spread == F.col("__op") * 0), "left")
     )
     return t.select(
         F.col("id").alias("mark_id"), "operator", "created_at", F.col("classGroupId").alias("class_group_id"),
