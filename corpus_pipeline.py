@@ -35,7 +35,7 @@ def one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    passages = decontaminate.benchmark_passages(spark.read.parquet(table_path(sf_dir, "benchmark")), window=10)
+    passages = decontaminate.benchmark_parts(spark.read.parquet(table_path(sf_dir, "benchmark")), window=10)
     return decontaminate.find_passages(docs, passages, [F.struct("*").alias("doc")]).where(F.size("items") == 0).select("doc.*")
 
 

@@ -82,7 +82,7 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document that lie in passages of ten words from the benchmark, and the items they come from."""
-    passages = decontaminate.benchmark_passages(spark.read.parquet(table_path(base, "benchmark")), window=10)
+    passages = decontaminate.benchmark_parts(spark.read.parquet(table_path(base, "benchmark")), window=10)
     found = decontaminate.find_passages(spark.read.parquet(table_path(base, "documents")), passages, ["doc_id"])
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from coverlens.llm.decontaminate import benchmark_passages, find_passages
+from coverlens.llm.decontaminate import benchmark_parts, benchmark_passages, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,3 +56,17 @@ def test_empty_tables_and_size_limit(spark):
     assert find_passages(items.limit(0), benchmark_passages(items), ["item_id"]).collect() == []
     with pytest.raises(ValueError):
         benchmark_passages(items, max_bytes=3)
+
+
+def test_a_large_benchmark_is_searched_in_parts(spark):
+    # Invented texts of few different words; a part holds fewer runs than the longest item.
+    rng = random.Random(7)
+    text = lambda n: " ".join(rng.choice(["the", "cat", "sat", "É", "on", "a", "mat"]) for _ in range(n))
+    items = spark.createDataFrame([(i, text(rng.choice([3, 9, 40]))) for i in range(12)], "item_id long, text string")
+    rows = [(i, text(rng.randint(0, 150)), "x") for i in range(60)] + [(60, None, "x"), (61, " --", "x"), (None, "the", None)]
+    docs = spark.createDataFrame([*rows, rows[0], (62, rows[1][1], "y")], "doc_id long, text string, items string")
+    parts = list(benchmark_parts(items, window=4, max_runs=30))
+    assert len(parts) > 3 and all(sum(len(names) for _, _, names in p.groups) <= 30 for p in parts)
+    whole = find_passages(docs, benchmark_passages(items, window=4), ["doc_id", "text"]).collect()
+    assert sorted(map(str, find_passages(docs, parts, ["doc_id", "text"]).collect())) == sorted(map(str, whole))
+    assert any(len(r[4]) > 1 for r in whole)
