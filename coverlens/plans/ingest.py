@@ -64,18 +64,20 @@ def marks_ingest(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 
 def _committed(spark: SparkSession, target: str) -> dict[str, int]:
-    """Content names of the committed batches and their numbers."""
+    """Content names of the committed batches, each with the number of the latest such batch."""
     path = os.path.join(target, "_commits")
     if not path_exists(spark, path):
         return {}
-    return {r["content"]: r["batch"] for r in spark.read.schema("content string, batch int").parquet(path).collect()}
+    commits = spark.read.schema("content string, batch int").parquet(path)
+    return {r["content"]: r["batch"] for r in commits.groupBy("content").agg(F.max("batch").alias("batch")).collect()}
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> bool:
-    """Merge one arriving batch of marks into the table kept at ``target``; False if already merged.
+    """Merge one arriving batch of marks into the table kept at ``target``; False if it holds these rows already.
 
-    A batch is known by a checksum of its rows, so the same rows are merged once and any
-    others are new, wherever they came from. The table is log-structured: the batch is
+    A batch is known by a checksum of its rows. Rows that were merged before are merged again
+    only if a later batch has changed one of them since, so an earlier export that returns
+    after a faulty one counts as the latest. The table is log-structured: the batch is
     written to ``<target>/log/batch=<n>`` under the next number (replacing a partial attempt)
     and only then committed in ``<target>/_commits``. Readers see committed batches only and
     keep, per id, the row of the latest batch, so a commit never exposes an id twice and a
@@ -85,7 +87,9 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> bool:
     n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*MARK_COLUMNS).cast("decimal(38,0)"))).first()
     content, done = f"{n}:{total}", _committed(spark, target)
     if content in done:
-        return False
+        later = upserted_marks(spark, target, after=done[content]).join(rows.select("id"), "id", "left_semi")
+        if later.select(*MARK_COLUMNS).subtract(rows).isEmpty():
+            return False
     number = max(done.values(), default=-1) + 1
     rows.write.mode("overwrite").parquet(os.path.join(target, "log", f"batch={number}"))
     commit = spark.range(1).select(F.lit(content).alias("content"), F.lit(number).alias("batch"))
@@ -94,17 +98,17 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> bool:
 
 
 def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], target: str) -> DataFrame:
-    """Merge batches in arrival order (skipping those merged before) and return the resulting table."""
+    """Merge batches in arrival order (skipping those whose rows it holds) and return the resulting table."""
     for batch in batches:
         upsert_batch(spark, batch, target)
     return upserted_marks(spark, target)
 
 
-def upserted_marks(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained table: per id, its row from the latest committed batch."""
+def upserted_marks(spark: SparkSession, target: str, after: int = -1) -> DataFrame:
+    """The maintained table: per id, its row from the latest committed batch, of those numbered above ``after``."""
     log = spark.read.parquet(os.path.join(target, "log"))
-    commits = spark.read.parquet(os.path.join(target, "_commits")).select("batch")
-    live = log.join(commits, "batch", "left_semi").withColumn("__age", -F.col("batch"))
+    commits = spark.read.parquet(os.path.join(target, "_commits")).where(F.col("batch") > after).select("batch")
+    live = log.where(F.col("batch") > after).join(commits, "batch", "left_semi").withColumn("__age", -F.col("batch"))
     latest = first_per_group(live.drop("batch"), ["id"], ["__age"])
     return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MARKS.fields])
 
