@@ -78,8 +78,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     """Learn from the rows of ``labelled`` whose text and language are both set.
 
     Document frequencies cover every such row. The centroids of a language are clustered
-    from a sample of about ``texts_per_language`` whole texts, chosen by hash; a language
-    with fewer texts uses all of them.
+    from a sample of about ``texts_per_language`` different whole texts, chosen by hash; a
+    language with fewer uses all of them. Copies of a text count once there.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
 
@@ -98,13 +98,14 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
         found = cluster_by_cosine(_vectors(list(group["text"]), idf), clusters)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in found]})
 
-    share = rows.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("share"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    share = hashed.select("lang", "hash").distinct().groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("share"))
+    draw = F.pmod("hash", F.lit(1 << 30)) / F.lit(float(1 << 30))
     fractions = {r["lang"]: min(1.0, r["share"]) for r in share.collect()}
     if not fractions:
         return LanguageModel(idf, np.zeros((0, BUCKETS), np.float32), ())
     chances = F.create_map(*[F.lit(x) for pair in fractions.items() for x in pair])
-    sample = rows.where(draw < chances[F.col("lang")])
+    sample = hashed.where(draw < chances[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("text", "lang")
     fitted = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary").orderBy("lang", "centroid").collect()
     matrix = np.stack([np.frombuffer(bytes(r["centroid"]), np.float32) for r in fitted]) if fitted else np.zeros((0, BUCKETS), np.float32)
     return LanguageModel(idf, matrix, tuple(r["lang"] for r in fitted))

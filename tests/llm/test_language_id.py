@@ -27,3 +27,11 @@ def test_nothing_to_learn_from(spark):
     row = identify_language(docs, train_language_model(docs), ["doc_id"]).first()
     assert (row["lang_pred"], row["rejected"]) == ("und", True)
     assert identify_language(docs.limit(0), train_language_model(docs.limit(0)), ["doc_id"]).collect() == []
+
+
+def test_a_language_of_copies_is_learned_once(spark):
+    # Made-up texts: four languages that each consist of copies of one text.
+    rng = random.Random(3)
+    texts = {f"{lang}-{i}": sentence(rng, lang, 40) for lang in ("en", "de") for i in range(2)}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items() for _ in range(100)], "text string, lang string")
+    assert train_language_model(docs, texts_per_language=10).languages == tuple(sorted(texts))
