@@ -14,21 +14,28 @@ def submission_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -
     """Sittings in which each posting entered marks, to tell steady entry from bulk uploads.
 
     A new one starts when more than ``gap_minutes`` have passed since the posting's previous
-    mark. Marks without a posting are left out, so a window holds what one person entered.
+    mark. Marks without a posting are left out. Marks of one minute belong to one sitting, so
+    only the minutes of a posting are put in order, however many marks it entered in them.
     """
     marks = distinct_marks(spark, base, "operator", "created_at", "classGroupId").where(F.col("operator").isNotNull())
     schools = read_table(spark, base, "class_group").select(F.col("id").alias("__cid"), "school_id")
-    by_time = Window.partitionBy("operator").orderBy("created_at")
-    previous = F.lag("created_at").over(by_time)
-    starts = F.col("created_at") > previous + F.make_dt_interval(mins=F.lit(gap_minutes))
-    numbered = marks.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int")).withColumn(
-        "session", F.sum("starts").over(by_time)
+    minute = F.unix_date(F.to_date("created_at")) * 1440 + F.hour("created_at") * 60 + F.minute("created_at")
+    # A gap of less than a minute could lie within one.
+    moment = minute if gap_minutes >= 1 else F.col("created_at")
+    first, last = F.min("created_at").alias("first"), F.max("created_at").alias("last")
+    entered = marks.groupBy("operator", moment.alias("minute"), "classGroupId").agg(first, last, F.count(F.lit(1)).alias("marks"))
+    minutes = entered.groupBy("operator", "minute").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy("operator").orderBy("minute")
+    starts = F.col("first") > F.lag("last").over(by_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    numbered = minutes.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int")).select(
+        F.col("operator").alias("__operator"), F.col("minute").alias("__minute"), F.sum("starts").over(by_time).alias("session")
     )
     return (
-        numbered.join(schools, F.col("classGroupId") == F.col("__cid"), "left")
+        entered.join(numbered, (F.col("operator") == F.col("__operator")) & F.col("minute").eqNullSafe(F.col("__minute")))
+        .join(schools, F.col("classGroupId") == F.col("__cid"), "left")
         .groupBy("operator", "session")
         .agg(
-            F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("marks"),
+            F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("marks").alias("marks"),
             F.size(F.collect_set("classGroupId")).cast("bigint").alias("classes"),
             F.size(F.collect_set("school_id")).cast("bigint").alias("schools"),
         )

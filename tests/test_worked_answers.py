@@ -94,6 +94,13 @@ def test_sittings_and_backlog(spark, base):
     ], key=str)
 
 
+def test_sittings_put_minutes_in_order_not_marks(spark, base):
+    plan = data_entry.submission_sessions(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Window ["):].splitlines()
+    keys = next(line for line in below if "Aggregate [" in line).split("]")[0]
+    assert "operator#" in keys and "minute#" in keys and "classGroupId#" not in keys
+
+
 def test_accounts_elsewhere_and_coverage_history(spark, base):
     assert rows(registration.account_school_mismatch(spark, base), "*") == [(1, 1, 2, None, [1])]
     first, second, third = dt.date(2023, 1, 1), dt.date(2023, 2, 1), dt.date(2023, 4, 1)
