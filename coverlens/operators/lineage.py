@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +52,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+@contextmanager
+def own_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that only this block needs, in the shared folder; removed with them at its end.
+
+    Parquet tables take less space there than checkpoints and are read by column. Results that
+    outlive the block must be stored elsewhere before it ends.
+    """
+    path = os.path.join(shared_dir(spark), "coverlens-work", f"{name}-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
