@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlens.llm import decontaminate, language_id, mixing, quality, repeats, sharding, simhash, token_files, topk
+from coverlens.llm import clustering, collisions, decontaminate, divergence, language_id, mixing, quality, repeats, sharding, simhash, token_files, topk
 from coverlens.operators.lineage import cut_lineage, shared_dir
 from coverlens.sources.tables import table_path
 
@@ -118,3 +118,18 @@ def document_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None =
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return topk.top_k(spark.read.parquet(table_path(base, "embeddings")), "id % 100 = 0", k=10)
+
+
+def source_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """How far the vocabulary of each source lies from its language's other sources, and the terms it favours."""
+    return divergence.source_divergence(spark.read.parquet(table_path(base, "documents")), least_docs=3, top=200)
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of 64 components after three rounds, with the sums of distances."""
+    return clustering.cluster_vectors(spark.read.parquet(table_path(base, "embeddings")), k=16, rounds=3, size=64, scale=64)
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty nearest neighbours by inner product of every twentieth vector, found by counting collisions."""
+    return collisions.nearest(spark.read.parquet(table_path(base, "embeddings")), "id % 20 = 0", k=20)
