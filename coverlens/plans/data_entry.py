@@ -75,7 +75,7 @@ def classes_losing_submissions(spark: SparkSession, base: str, term: str = confi
     or type. A mark without a class lists nothing about the class; one without a school no place.
     """
     known = read_table(spark, base, "class_group").select(F.col("id").alias("__cid")).distinct()
-    facts = submission_facts(spark, base).where(F.col("academic_term") == term)
+    facts = submission_facts(spark, base, [term])
     facts = facts.join(known, F.col("class_group_id") == F.col("__cid"), "left")
     in_class, in_school = F.col("__cid").isNotNull(), F.col("school_name").isNotNull()
     no_place = F.col("province").isNull() | F.col("district").isNull() | F.col("district_code").isNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coverlens.functions.columns import strip_ws
 from coverlens.operators.lineage import cut_lineage
-from coverlens.plans.completion import national_school_summary
+from coverlens.plans.completion import school_completion_change
 from coverlens.plans.registration import registered_staff
 from coverlens.sources.tables import read_table
 from coverlens.sources.workbooks import school_headcount_ingest
@@ -61,14 +61,6 @@ def headcount_imputation_model(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _term_completion(spark: SparkSession, base: str, term: str) -> DataFrame:
-    return (
-        national_school_summary(spark, base, term).groupBy("school_code")
-        .agg(F.sum("expected").alias("expected"), F.sum("submitted").alias("submitted"))
-        .where(F.col("expected") > 0)
-    )
-
-
 def school_completion_risk_model(spark: SparkSession, base: str, this_term: str = "Term 1/2022/23",
                                  next_term: str = "Term 2/2022/23") -> DataFrame:
     """Probability that a school's completion falls below one half next term.
@@ -78,17 +70,15 @@ def school_completion_risk_model(spark: SparkSession, base: str, this_term: str
     logistic regression is fitted on schools whose code does not end in 0; those ending
     in 0 are held out. ``label`` is the observed next-term outcome.
     """
-    now = _term_completion(spark, base, this_term).select(
-        "school_code", F.col("expected").cast("double").alias("exp1"), F.col("submitted").cast("double").alias("sub1")
-    )
-    nxt = _term_completion(spark, base, next_term).select(
-        "school_code", ((F.col("submitted") / F.col("expected")) < 0.5).cast("int").alias("label")
-    )
+    terms = school_completion_change(spark, base, this_term, next_term).groupBy("school_code").agg(
+        F.sum("expected").cast("double").alias("exp1"), F.sum("term_a_submitted").cast("double").alias("sub1"), F.sum("term_b_submitted").alias("sub2"),
+    ).where("exp1 > 0")
+    terms = terms.select("school_code", "exp1", "sub1", ((F.col("sub2") / F.col("exp1")) < 0.5).cast("int").alias("label"))
     reg = registered_staff(spark, base).where(F.col("school_code").isNotNull()).groupBy("school_code").agg(
         F.count(F.lit(1)).cast("double").alias("registered"),
         F.sum("web").cast("double").alias("web"), F.sum("ussd").cast("double").alias("ussd"),
     )
-    t = now.join(nxt, "school_code").join(reg, "school_code", "left").na.fill(0.0, ["registered", "web", "ussd"])
+    t = terms.join(reg, "school_code", "left").na.fill(0.0, ["registered", "web", "ussd"])
     # Scaling, fitting and scoring all read these rows; stored, the marks are read for them once.
     t = cut_lineage(t.withColumn("comp1", F.col("sub1") / F.col("exp1")).withColumn("log_exp1", F.log1p("exp1")))
     cols = ["comp1", "sub1", "exp1", "log_exp1", "registered", "web", "ussd"]

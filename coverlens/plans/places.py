@@ -45,7 +45,8 @@ def location_tree_check(spark: SparkSession, base: str) -> DataFrame:
     """Nodes that break the five-level structure, one row per node and problem.
 
     Problems: unknown_type (type not one of the five, exact case; no other check),
-    no_parent, province_with_parent, missing_parent and wrong_parent_level.
+    no_parent, province_with_parent, missing_parent and wrong_parent_level (which any existing
+    parent of a province is, too).
     """
     nodes = read_table(spark, base, "locations").select("id", "location_type", "parent_id")
     parents = nodes.select(F.col("id").alias("p_id"), F.col("location_type").alias("p_type"))
@@ -61,7 +62,7 @@ def location_tree_check(spark: SparkSession, base: str) -> DataFrame:
         F.when(known & is_province & F.col("parent_id").isNotNull(), F.lit("province_with_parent")),
         F.when(known & F.col("parent_id").isNotNull() & F.col("p_id").isNull(), F.lit("missing_parent")),
         F.when(
-            known & ~is_province & F.col("p_id").isNotNull()
+            known & F.col("p_id").isNotNull()
             & ~F.coalesce(F.col("p_type") == F.try_element_at(above, F.col("location_type")), F.lit(False)),
             F.lit("wrong_parent_level"),
         ),

@@ -9,6 +9,6 @@ UNION ALL SELECT id, location_type, parent_id, 'no_parent' FROM n WHERE known AN
 UNION ALL SELECT id, location_type, parent_id, 'province_with_parent' FROM n WHERE known AND location_type = 'PROVINCE' AND parent_id IS NOT NULL
 UNION ALL SELECT id, location_type, parent_id, 'missing_parent' FROM n WHERE known AND parent_id IS NOT NULL AND pid IS NULL
 UNION ALL SELECT id, location_type, parent_id, 'wrong_parent_level' FROM n
-  WHERE known AND location_type <> 'PROVINCE' AND pid IS NOT NULL
+  WHERE known AND pid IS NOT NULL
     AND ptype IS DISTINCT FROM CASE location_type WHEN 'DISTRICT' THEN 'PROVINCE' WHEN 'SECTOR' THEN 'DISTRICT'
                                                  WHEN 'CELL' THEN 'SECTOR' WHEN 'VILLAGE' THEN 'CELL' END

@@ -64,14 +64,14 @@ def term_marks(spark: SparkSession, base: str, names: Sequence[str], *cols: str)
     return marks.select(*keep).dropDuplicates(["id"])
 
 
-def submission_facts(spark: SparkSession, base: str) -> DataFrame:
+def submission_facts(spark: SparkSession, base: str, terms: Sequence[str] | None = None) -> DataFrame:
     """Every distinct mark enriched with class, grade, course, year, term, type, school, place and teacher.
 
-    Lookups that find nothing give nulls; an assessment type outside 1..6 has no title.
+    Lookups that find nothing give nulls; an assessment type outside 1..6 has no title. With
+    ``terms``, only marks of the terms so named are read on.
     """
-    marks = distinct_marks(
-        spark, base, "operator", "created_at", "classGroupId", "courseId", "academicYearId", "academicTermId", "assessmentType"
-    )
+    columns = ("operator", "created_at", "classGroupId", "courseId", "academicYearId", "academicTermId", "assessmentType")
+    marks = distinct_marks(spark, base, *columns) if terms is None else term_marks(spark, base, terms, *columns)
     classes = class_dim(spark, base).select(
         F.col("class_group_id").alias("__cid"), "stream", "grade", "school_code", "school_name", "location_id",
         "village", "cell", "sector", "district", "district_code", "province",
@@ -281,7 +281,7 @@ def teacher_course_load(spark: SparkSession, base: str, term: str = config.DEFAU
         F.sum("n").alias("n"), F.count_if(F.col("courseId").isNotNull()).alias("pairs")
     )
     per_op = per_class.groupBy("operator").agg(
-        F.count(F.lit(1)).alias("classes"), F.sum("pairs").cast("bigint").alias("pairs"),
+        F.count("classGroupId").alias("classes"), F.sum("pairs").cast("bigint").alias("pairs"),
         F.sum("n").cast("bigint").alias("submissions"),
     )
     ops = operator_dim(spark, base).select(F.col("operator").alias("__op"), "teacher")
@@ -420,19 +420,18 @@ def approval_turnaround_quantiles(spark: SparkSession, base: str, accuracy: int
     return out.select("district", "approved", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float = 0.0025) -> DataFrame:
+def approx_top_courses(spark: SparkSession, base: str, top: int = 5, lg_size: int = 17) -> DataFrame:
     """Approximately the ``top`` courses with most marks per education level.
 
-    Distinct marks are counted with HyperLogLog sketches per (class, course), merged per
-    (level, course): no shuffle of the marks by id is needed, and the error is a small
-    fraction (``rsd``) of each count. Each task ships one sketch per (level, course) it
-    saw, of about 1.04/rsd**2 registers, so ``rsd`` trades shuffle volume for accuracy.
+    Distinct marks are counted with one sketch per (level, course) and task, so the marks are
+    not shuffled by id. A sketch has up to 2**``lg_size`` registers, which gives a standard
+    error of about 0.3% of a count; with few marks it is small and exact.
     """
     marks = read_table(spark, base, "marks").where(F.col("courseId").isNotNull()).select("id", "classGroupId", "courseId")
     classes = class_dim(spark, base).select(F.col("class_group_id").alias("__cid"), "level_id")
     levels = dim(spark, base, "levels").select(F.col("id").alias("__lid"), F.col("title").alias("level"))
     t = marks.join(classes, F.col("classGroupId") == F.col("__cid")).join(levels, F.col("level_id") == F.col("__lid"))
-    per = t.groupBy("level", "courseId").agg(F.approx_count_distinct("id", rsd).alias("submissions"))
+    per = t.groupBy("level", "courseId").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_size)).alias("submissions"))
     ranked = top_k_per_group(per, ["level"], [F.col("submissions").desc(), F.col("courseId").asc()], top)
     courses = dim(spark, base, "courses").select(F.col("id").alias("__course"), F.col("name").alias("course"))
     return ranked.join(courses, F.col("courseId") == F.col("__course"), "left").select(
@@ -440,10 +439,11 @@ def approx_top_courses(spark: SparkSession, base: str, top: int = 5, rsd: float
     )
 
 
-def distinct_teachers_submitting_approx(spark: SparkSession, base: str, rsd: float = 0.0025) -> DataFrame:
-    """Approximate distinct submitting postings per district and term (HyperLogLog).
+def distinct_teachers_submitting_approx(spark: SparkSession, base: str, lg_size: int = 14) -> DataFrame:
+    """Approximate distinct submitting postings per district and term.
 
-    Copies of a mark share its posting, so no de-duplication by id is needed here.
+    Copies of a mark share its posting, so no de-duplication by id is needed here. Sketches of
+    2**``lg_size`` registers have a standard error of about 0.8% of a count.
     """
     marks = read_table(spark, base, "marks").where(F.col("operator").isNotNull()).select(
         "classGroupId", "academicTermId", "operator"
@@ -455,7 +455,7 @@ def distinct_teachers_submitting_approx(spark: SparkSession, base: str, rsd: flo
         .join(periods, F.col("academicTermId") == F.col("__tid"))
         .where(F.col("district").isNotNull())
     )
-    return t.groupBy("district", "academic_term").agg(F.approx_count_distinct("operator", rsd).alias("operators"))
+    return t.groupBy("district", "academic_term").agg(F.hll_sketch_estimate(F.hll_sketch_agg("operator", lg_size)).alias("operators"))
 
 
 def distinct_classes_submitting(spark: SparkSession, base: str) -> DataFrame:
