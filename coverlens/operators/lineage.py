@@ -65,5 +65,10 @@ def own_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -43,6 +43,14 @@ COURSES = _struct(("id", _L), ("name", _S), ("level_id", _L))
 PERIODS = _struct(("id", _L), ("name", _S), ("parent_id", _L), ("start_date", T.DateType()), ("end_date", T.DateType()))
 SHEET_ROWS = _struct(("book", _S), ("sheet", _S), ("row_num", T.IntegerType()), ("cells", T.ArrayType(_S)))
 REGISTRATION_SNAPSHOTS = _struct(("run_date", T.DateType()), ("province", _S), ("district", _S), ("registered", _L), ("headcount", _L))
+# Marks delivered after the export: corrected, withdrawn and new ones, each line one version of a mark.
+MARK_CHANGES = T.StructType([*MARKS.fields, *_struct(("updated_at", _TS), ("withdrawn", T.BooleanType()), ("delivery", _L)).fields])
+HEADCOUNT_RETURNS = _struct(
+    ("id", _L), ("returned_on", T.DateType()), ("school_code", _S), ("school_name", _S), ("staff_count", _L), ("file_name", _S), ("content", T.BinaryType()),
+)
+SCORE_SHEETS = _struct(
+    ("id", _L), ("class_group_id", _L), ("course_id", _L), ("term_id", _L), ("held_on", T.DateType()), ("scores", T.ArrayType(T.DoubleType())),
+)
 
 TABLES: dict[str, T.StructType] = {
     "marks": MARKS,
@@ -58,6 +66,9 @@ TABLES: dict[str, T.StructType] = {
     "periods": PERIODS,
     "sheet_rows": SHEET_ROWS,
     "registration_snapshots": REGISTRATION_SNAPSHOTS,
+    "mark_changes": MARK_CHANGES,
+    "headcount_returns": HEADCOUNT_RETURNS,
+    "score_sheets": SCORE_SHEETS,
 }
 
 # Tables whose size is fixed by the domain (a country's place tree, its grades, levels,
