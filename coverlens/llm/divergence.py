@@ -76,7 +76,7 @@ def _term_keys(terms: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]
     """The terms that can be frequent enough, with their key, and the strings of all keys."""
     frequent = terms.groupBy("lang", "digest").agg(F.sum("docs").alias("d")).where(F.col("d") >= least_docs)
     frequent = cut_lineage(frequent.select("lang", "digest"))
-    strings = terms.join(frequent.select("digest").distinct(), "digest", "left_semi").select("digest", "term").distinct()
+    strings = terms.select("digest", "term").distinct().join(frequent.select("digest").distinct(), "digest", "left_semi")
     strings = cut_lineage(strings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = strings.where("term <> last").select("digest")
     keyed = terms.join(frequent, ["lang", "digest"], "left_semi").withColumn("twin", F.lit(0))
@@ -197,7 +197,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, bits
     spark = docs.sparkSession
     with own_folder(spark, "term-counts") as folder:
         counted, kept = os.path.join(folder, "counted"), os.path.join(folder, "kept")
-        term_counts(docs).write.parquet(counted)
+        term_counts(docs).write.option("compression", "zstd").parquet(counted)
         stored = spark.read.parquet(counted)
         place = F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long")
         tile = F.floor((F.col("place") - 1) / TILE).cast("int")

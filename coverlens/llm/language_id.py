@@ -116,21 +116,23 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[Column |
     """The columns ``keep`` of every document plus ``lang_pred``, ``score`` and ``rejected``.
 
     ``score`` is the cosine with the nearest centroid, from 0 to 1; ``rejected`` marks texts
-    farther than ``max_distance`` (one minus the cosine) from every centroid. A null text, one
-    without a letter, and any text when no language was learned get ``und``, 0 and rejected.
+    farther than ``max_distance`` (one minus the cosine) from every centroid. A null text and one
+    without a letter get ``und``, 0 and rejected. When no language was learned, texts with letters
+    get ``und`` and 0 too, but nothing says that they are too far from a language: they are not rejected.
     Equal distances go to the language that sorts first. Repeated rows each get their result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: list[str | None]) -> list[pa.Array]:
         m = shared.value
-        usable = [i for i, t in enumerate(texts) if t and m.languages and any(map(str.isalpha, t))]
-        lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        if usable:
+        usable = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
+        lang, score, far = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
+        far[usable] = False
+        if usable and m.languages:
             near = _vectors([texts[i] for i in usable], m.idf) @ m.centroids.T
             for i, best, cosine in zip(usable, near.argmax(axis=1), near.max(axis=1)):
                 lang[i], score[i] = m.languages[best], min(1.0, max(0.0, float(cosine)))
-        far = np.array([x == UNDETERMINED for x in lang], dtype=bool) | (1 - score > max_distance)
+                far[i] = 1 - score[i] > max_distance
         return [pa.array(lang, pa.string()), pa.array(score), pa.array(far)]
 
     return map_texts(docs, keep, text, "lang_pred string, score double, rejected boolean", predict)

@@ -25,7 +25,7 @@ def test_held_out_accuracy_and_rejection(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     row = identify_language(docs, train_language_model(docs), ["doc_id"]).first()
-    assert (row["lang_pred"], row["rejected"]) == ("und", True)
+    assert (row["lang_pred"], row["rejected"]) == ("und", False)
     assert identify_language(docs.limit(0), train_language_model(docs.limit(0)), ["doc_id"]).collect() == []
 
 

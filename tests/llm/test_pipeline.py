@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+
 import corpus_pipeline as pipeline
 from tests.llm.rows import SCHEMA, documents, sentence
 
@@ -37,3 +39,33 @@ def test_run_over_odd_documents(spark, scratch):
         assert slots == list(range(len(slots)))
     sizes = [sum(r["shard"] == s for r in found) for s in range(24)]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in documents(30)], SCHEMA)
+    kept = pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    with_letters = [r for r in documents(30) if r[1] and any(map(str.isalpha, r[1]))]
+    assert kept.count() == len(with_letters) > 30
+
+
+def test_named_run_goes_on_after_the_last_finished_stage(spark, scratch, monkeypatch):
+    spark.createDataFrame(documents(20), SCHEMA).write.parquet(os.path.join(scratch, "documents.parquet"))
+    calls = []
+
+    def stage(number, fail=False):
+        def apply(spark, docs, sf_dir):
+            calls.append(number)
+            if fail:
+                raise RuntimeError("stopped")
+            return docs.where(f"doc_id <> {number}")
+        return apply
+
+    name = os.path.basename(scratch)
+    monkeypatch.setattr(pipeline, "STAGES", [("a", stage(0)), ("b", stage(1)), ("c", stage(2, fail=True))])
+    with pytest.raises(RuntimeError):
+        pipeline.run(spark, scratch, name)
+    monkeypatch.setattr(pipeline, "STAGES", [("a", stage(0)), ("b", stage(1)), ("c", stage(2))])
+    for _ in range(2):
+        assert min(r["doc_id"] for r in pipeline.run(spark, scratch, name).collect()) == 3
+    assert calls == [0, 1, 2, 2]
