@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlens.llm import decontaminate, language_id, mixing, sharding, simhash
-from coverlens.operators.lineage import cut_lineage, shared_dir
+from coverlens.operators.lineage import cut_lineage, remove_own, shared_dir
+from coverlens.sources.files import path_exists
 from coverlens.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or far from every language."""
+    """Drop documents whose language cannot be told: no letters, or far from every language.
+
+    If no document says its language, none can be learned, and all documents with letters stay.
+    """
     model = language_id.train_language_model(docs)
     return language_id.identify_language(docs, model, [F.struct("*").alias("doc")]).where("not rejected").select("doc.*")
 
@@ -58,12 +62,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is stored in the shared folder and read again."""
-    folder = os.path.join(shared_dir(spark), "corpus", uuid.uuid4().hex)
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for number, (_, stage) in enumerate(STAGES):
-        path = os.path.join(folder, f"stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; each result is stored in the shared folder and read again.
+
+    A run with a ``name`` that was stopped goes on after its last finished stage when started
+    again with that name; a finished one returns its result. Without a name every run starts anew.
+    Stored results of earlier stages are removed at the end, if this call made them.
+    """
+    folder = os.path.join(shared_dir(spark), "corpus", name or uuid.uuid4().hex)
+    paths = [os.path.join(folder, f"stage-{number}") for number in range(len(STAGES))]
+    finished = max((n for n, path in enumerate(paths) if path_exists(spark, os.path.join(path, "_SUCCESS"))), default=-1)
+    docs = spark.read.parquet(paths[finished] if finished >= 0 else table_path(sf_dir, "documents"))
+    for number in range(finished + 1, len(STAGES)):
+        STAGES[number][1](spark, docs, sf_dir).write.mode("overwrite").parquet(paths[number])
+        docs = spark.read.parquet(paths[number])
+    for path in paths[finished + 1:-1]:
+        remove_own(spark, path)
     return docs
