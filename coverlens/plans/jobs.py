@@ -12,11 +12,12 @@ import datetime as dt
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import config
+from coverlens.operators.lineage import cut_lineage
 from coverlens.plans import completion, dispatch, places, registration, submissions
 from coverlens.sources.files import (
     dated_csv_sink,
@@ -28,6 +29,7 @@ from coverlens.sources.files import (
     run_date_value,
     written_row_counts,
 )
+from coverlens.sources.tables import distinct_marks, read_table
 
 RUN_SCHEMA = "report string, district string, row_count bigint"
 MANIFEST_SCHEMA = T.StructType([
@@ -225,3 +227,41 @@ def nightly_reporting_run(spark: SparkSession, base: str, run_date: dt.date | st
         if stop_after == stage:
             break
     return _union(results)
+
+
+def access_reports_run(spark: SparkSession, base: str, run_date: dt.date | str | None = None, out: str | None = None) -> DataFrame:
+    """Access job: how many people with web, USSD or both kinds of access submit marks, per sector and month.
+
+    Each month with a mark has a row, and ``all`` stands for the whole history, also where nobody
+    submitted; ``busiest`` marks the months with most active people. Marks that lead to no person with an account are
+    written to ``<root>/access_unusable_marks`` with the reason, and the report as one CSV file per district.
+    """
+    day, root = run_date_value(run_date), output_root(spark, base, out)
+    postings = read_table(spark, base, "staff_registration").select(F.col("id").alias("operator"), F.col("staff_id").alias("person"), F.lit(True).alias("posted"))
+    people = registration.registered_staff(spark, base).where(F.col("staff_id").isNotNull()).select("staff_id", "district", "sector", "web", "ussd")
+    people = people.persist(StorageLevel.MEMORY_AND_DISK)
+    marks = distinct_marks(spark, base, "operator", "created_at").join(postings, "operator", "left")
+    marks = marks.join(people.select("staff_id"), F.col("person") == F.col("staff_id"), "left").persist(StorageLevel.MEMORY_AND_DISK)
+    reason = F.when(F.col("operator").isNull(), "no_operator").when(F.col("posted").isNull(), "unknown_operator").when(F.col("person").isNull(), "no_person").otherwise("no_account")
+    unusable = marks.where(F.col("staff_id").isNull()).select("id", "operator", reason.alias("reason"))
+    unusable.write.mode("overwrite").parquet(dated_path(root, "access_unusable_marks", day))
+    monthly = marks.where(F.col("staff_id").isNotNull()).groupBy("staff_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    whole = people.select("staff_id", F.lit("all").alias("month"), F.lit(0).cast("long").alias("n")).unionByName(monthly.withColumn("month", F.lit("all")))
+    each = monthly.unionByName(whole.groupBy("staff_id", "month").agg(F.sum("n").alias("n"))).join(people, "staff_id")
+    web, ussd, active = F.col("web") == 1, F.col("ussd") == 1, F.col("n") > 0
+    counts = each.groupBy("month", "district", "sector").agg(
+        F.sum("n").alias("marks"), F.count_if(active).alias("active"), F.count_if(active & web & ~ussd).alias("web_only"), F.count_if(active & ussd & ~web).alias("ussd_only"),
+        F.count_if(active & web & ussd).alias("both"), F.count_if(active & ~web & ~ussd).alias("neither"), F.count(F.lit(1)).alias("everyone"),
+    )
+    sector = Window.partitionBy("district", "sector")
+    report = counts.withColumns({
+        "people": F.max(F.when(F.col("month") == "all", F.col("everyone"))).over(sector), "most": F.max(F.when(F.col("month") != "all", F.col("active"))).over(sector),
+    }).select(
+        "month", "district", "sector", "marks", "active", "web_only", "ussd_only", "both", "neither", "people", (F.col("active") / F.col("people")).alias("share"),
+        F.when(F.col("month") != "all", F.col("active") == F.col("most")).alias("busiest"),
+    )
+    report = cut_lineage(report)
+    marks.unpersist()
+    people.unpersist()
+    partitioned_csv_sink(report, root, "access", day, order_by=[F.col("sector"), F.col("month")])
+    return report

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverlens import config
 from coverlens.functions.columns import ratio
-from coverlens.operators.lineage import shared_dir
+from coverlens.operators.lineage import remove_own, shared_dir
 from coverlens.plans.completion import class_expectations
 from coverlens.plans.submissions import class_dim, term_ids
 from coverlens.sources.files import file_version, qualified
@@ -45,30 +45,34 @@ def _committed_versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(versions)
 
 
-def read_target(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The latest committed version of a streaming target (empty with ``schema`` if none)."""
-    versions = _committed_versions(spark, target)
+def read_target(spark: SparkSession, target: str, schema: str, before: int | None = None) -> DataFrame:
+    """The latest committed version of a streaming target, of those below ``before`` if given (empty with ``schema`` if none)."""
+    versions = [v for v in _committed_versions(spark, target) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(target, f"v={versions[-1]}"))
 
 
+def write_version(spark: SparkSession, rows: DataFrame, target: str, version: int, made: list[int]) -> None:
+    """Commit ``rows`` as ``v=<version>``. Of the versions in ``made``, those of this run, the last two stay for readers."""
+    rows.write.mode("overwrite").parquet(os.path.join(target, f"v={version}"))
+    made.append(version)
+    while len(made) > 2:
+        remove_own(spark, os.path.join(target, f"v={made.pop(0)}"))
+
+
 def merge_into_target(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str],
-                      schema: str, batch_id: int) -> None:
+                      schema: str, batch_id: int, made: list[int]) -> None:
     """Upsert ``updates`` by ``keys`` into the target's latest version and commit ``v=<batch_id>``.
 
     Null keys match each other. The target holds aggregated rows (one per key), so a full
     rewrite per batch stays small.
     """
-    versions = [v for v in _committed_versions(spark, target) if v < batch_id]
-    current = (
-        spark.read.schema(schema).parquet(os.path.join(target, f"v={versions[-1]}"))
-        if versions else spark.createDataFrame([], schema)
-    )
+    current = read_target(spark, target, schema, before=batch_id)
     cond = [current[k].eqNullSafe(updates[k]) for k in keys]
     kept = current.join(updates, cond, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").parquet(os.path.join(target, f"v={batch_id}"))
+    write_version(spark, merged, target, batch_id, made)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, handler) -> StreamingQuery:
@@ -93,8 +97,10 @@ def start_daily_submissions(spark: SparkSession, base: str, target: str, checkpo
         .agg(F.count(F.lit(1)).alias("submissions"))
     )
 
+    made: list[int] = []
+
     def handler(batch: DataFrame, batch_id: int) -> None:
-        merge_into_target(spark, batch, target, ["district", "day"], DAILY_SCHEMA, batch_id)
+        merge_into_target(spark, batch, target, ["district", "day"], DAILY_SCHEMA, batch_id, made)
 
     return _start(counts, "daily_submissions_by_district", checkpoint, handler)
 
@@ -115,8 +121,10 @@ def start_class_completion(spark: SparkSession, base: str, target: str, checkpoi
         F.count(F.lit(1)).alias("submitted")
     )
 
+    made: list[int] = []
+
     def handler(batch: DataFrame, batch_id: int) -> None:
-        merge_into_target(spark, batch, target, ["class_group_id"], CLASS_SCHEMA, batch_id)
+        merge_into_target(spark, batch, target, ["class_group_id"], CLASS_SCHEMA, batch_id, made)
 
     return _start(counts, "class_completion", checkpoint, handler)
 
@@ -130,15 +138,15 @@ def class_completion_view(spark: SparkSession, base: str, target: str) -> DataFr
                     ratio(submitted, "expected").alias("completion"))
 
 
-def _stream_home(spark: SparkSession, base: str, name: str) -> str:
-    """Where a stream over ``base`` keeps its progress and counts.
+def stream_home(spark: SparkSession, base: str, name: str, tables: Sequence[str] = ("marks",)) -> str:
+    """Where a stream over ``tables`` of ``base`` keeps its progress and counts.
 
     A stream never reads a file of the same name twice. An export kept as one file is replaced
     as a whole, so each version of it is counted afresh in a home of its own; files added to
     a folder continue the counts of that folder.
     """
-    marks = table_path(base, "marks")
-    tag = hashlib.sha1(f"{qualified(spark, marks)} {file_version(spark, marks)}".encode("utf-8")).hexdigest()[:12]
+    paths = [table_path(base, table) for table in tables]
+    tag = hashlib.sha1(" ".join(f"{qualified(spark, p)} {file_version(spark, p)}" for p in paths).encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "coverlens-streams", tag, name)
 
 
@@ -148,7 +156,7 @@ def streaming_submissions_by_district_day(spark: SparkSession, base: str) -> Dat
     Progress is kept in the shared checkpoint folder, so a second run resumes rather than
     recounting.
     """
-    home = _stream_home(spark, base, "daily_submissions_by_district")
+    home = stream_home(spark, base, "daily_submissions_by_district")
     query = start_daily_submissions(spark, base, os.path.join(home, "target"), os.path.join(home, "checkpoint"))
     query.awaitTermination()
     return read_target(spark, os.path.join(home, "target"), DAILY_SCHEMA)
@@ -156,7 +164,7 @@ def streaming_submissions_by_district_day(spark: SparkSession, base: str) -> Dat
 
 def streaming_class_completion(spark: SparkSession, base: str, term: str = config.DEFAULT_TERM) -> DataFrame:
     """Run the per-class stream over all marks available now and return class completion."""
-    home = _stream_home(spark, base, f"class_completion-{hashlib.sha1(term.encode()).hexdigest()[:8]}")
+    home = stream_home(spark, base, f"class_completion-{hashlib.sha1(term.encode()).hexdigest()[:8]}")
     query = start_class_completion(spark, base, os.path.join(home, "target"), os.path.join(home, "checkpoint"), term)
     query.awaitTermination()
     return class_completion_view(spark, base, os.path.join(home, "target"))
