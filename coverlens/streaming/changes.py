@@ -1,9 +1,9 @@
 """Class completion kept current while corrected, new and withdrawn marks are delivered.
 
-The version of every mark that holds is kept as streaming state under the mark's id. A delivery
-only touches the state of its own marks: the class of the old version loses one, that of the new
-one gains one. So unchanged marks are never read again, and a restart goes on after
-the last delivery that was finished.
+The version of every mark that holds is kept as streaming state, in small blocks by id. A delivery
+only touches the blocks of its own marks: the class of the old version loses one, that of the new
+one gains one. So the export and earlier deliveries are never read again, and a restart goes on
+after the last delivery that was finished.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from coverlens.streaming.submissions import CLASS_SCHEMA, read_target, stream_ho
 FILES = 8
 _VERSION = "id long, class_group_id long, counts boolean, updated_at long, delivery long"
 _CHANGE = "delivery long, class_group_id long, change long"
-_HELD = "class_group_id long, counts boolean, updated_at long, delivery long"
+_HELD = "id array<long>, updated_at array<long>, delivery array<long>, class_group_id array<long>, counts array<boolean>"
+_ORDER = ["delivery", "updated_at", "id", "class_group_id", "counts"]
+# Marks with neighbouring ids share an entry of the state, as calls into Python cost more than reading a few dozen numbers.
+BLOCK = 64
 
 
 def _versions(marks: DataFrame, terms: DataFrame) -> DataFrame:
@@ -42,22 +45,21 @@ def _versions(marks: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def replaced_versions(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the arrived versions of one mark change in the counts of its classes, delivery by delivery.
+    """What the arrived versions of a block's marks change in the counts of classes, delivery by delivery.
 
-    The latest saved version holds; of versions saved at the same time, that of the highest delivery.
+    The latest saved version of a mark holds; of versions saved at the same time, that of the highest delivery.
     """
-    rows = sorted((row for part in arrived for row in part[["delivery", "updated_at", "class_group_id", "counts"]].itertuples(index=False, name=None)))
-    held = state.get if state.exists else None
-    changes, before = [], held
-    for delivery, updated_at, class_id, counts in rows:
-        if held is None or (updated_at, delivery) > (held[2], held[3]):
-            if held is not None and held[1]:
-                changes.append((delivery, held[0], -1))
+    held = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
+    changes = []
+    for delivery, updated_at, id_, class_id, counts in sorted(row for part in arrived for row in zip(*(part[c].tolist() for c in _ORDER))):
+        old = held.get(id_)
+        if old is None or (updated_at, delivery) > old[:2]:
+            if old is not None and old[3]:
+                changes.append((delivery, old[2], -1))
             if counts:
                 changes.append((delivery, class_id, 1))
-            held = (int(class_id), bool(counts), int(updated_at), int(delivery))
-    if held is not before:
-        state.update(held)
+            held[id_] = (updated_at, delivery, class_id, counts)
+    state.update((list(held), *map(list, zip(*held.values()))))
     if changes:
         yield pd.DataFrame(changes, columns=["delivery", "class_group_id", "change"])
 
@@ -80,7 +82,7 @@ def apply_deliveries(spark: SparkSession, home: str) -> None:
         write_version(spark_, counts.groupBy("class_group_id").agg(F.sum("submitted").alias("submitted")), target, number, made)
 
     arrived = spark.readStream.schema(_VERSION).option("maxFilesPerTrigger", FILES).parquet(os.path.join(home, "arrived", "*"))
-    changes = arrived.groupBy("id").applyInPandasWithState(replaced_versions, _CHANGE, _HELD, "update", GroupStateTimeout.NoTimeout)
+    changes = arrived.withColumn("block", F.floor(F.col("id") / BLOCK)).groupBy("block").applyInPandasWithState(replaced_versions, _CHANGE, _HELD, "update", GroupStateTimeout.NoTimeout)
     query = changes.writeStream.outputMode("update").option("checkpointLocation", os.path.join(home, "checkpoint")).foreachBatch(handler)
     query.trigger(availableNow=True).start().awaitTermination()
 
@@ -106,7 +108,7 @@ def completion_after_changes(spark: SparkSession, base: str, term: str = config.
             versions = _versions(export, terms).where("counts")
         versions.repartition(FILES).write.mode("overwrite").parquet(arrived)
     apply_deliveries(spark, home)
-    changes = spark.read.schema(_CHANGE).parquet(os.path.join(home, "changes", "batch=*"))
+    changes = spark.read.schema(_CHANGE).parquet(os.path.join(home, "changes", "batch=*")).where(F.lit(True) if last is None else F.col("delivery") <= last)
     classes = class_expectations(spark, base).select("class_group_id", "expected")
     first = classes.select(F.lit(0).cast("long").alias("delivery"), "class_group_id", F.lit(0).cast("long").alias("change"))
     rows = changes.unionByName(first).groupBy("delivery", "class_group_id").agg(F.sum("change").alias("change")).where("change <> 0 or delivery = 0")
