@@ -32,8 +32,8 @@ def random_number(*cols: str, seed: int = 42) -> Column:
 
 
 def _pareto_rank(random: Column, chance: Column) -> Column:
-    """Random odds divided by inclusion odds, mapped to whole numbers in the same order."""
-    ratio = (random / (1 - random)) / (chance / (1 - chance))
+    """Random odds divided by inclusion odds, mapped to whole numbers in the same order; null without a chance."""
+    ratio = (random / (1 - random)) / (F.nullif(chance, F.lit(0.0)) / (1 - chance))
     return F.floor(ratio / (1 + ratio) * float(1 << RANK_BITS)).cast("long")
 
 
