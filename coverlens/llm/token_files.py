@@ -7,6 +7,7 @@ stripes in parallel and skip those that cannot hold the documents they look for.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -80,15 +81,38 @@ class PartIds(dict[str, bytes]):
         return ids
 
 
+def encodes_parts_alone(definition: str) -> bool:
+    """Whether a tokenizer gives the parts of a text the ids they have within it.
+
+    That holds for byte-level pair encoding with the usual pattern of words, if no added token
+    holds white space or consists of letters only.
+    """
+    rules = json.loads(definition)
+    split, model = rules.get("pre_tokenizer") or {}, rules["model"]
+    plain = model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    words = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    added = [token["content"] for token in rules.get("added_tokens", [])]
+    return plain and words and rules.get("normalizer") is None and not any(t.isalpha() or t.split() != [t] for t in added)
+
+
 class PartEncoder:
-    """Encodes texts by their parts, keeping the ids of parts seen before."""
+    """Encodes texts by their parts, keeping the ids of parts seen before.
+
+    With a tokenizer whose parts depend on their surroundings, texts are encoded whole.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.known = PartIds(definition)
+        self.known, self.whole = None, None
+        if encodes_parts_alone(definition):
+            self.known = PartIds(definition)
+        else:
+            self.whole = Tokenizer.from_str(definition)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
+        if self.whole is not None:
+            return [array("i", self.whole.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
         out = []
         for text in texts:
             head, *rest = text_parts(text)

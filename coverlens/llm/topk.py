@@ -23,21 +23,26 @@ BINS = 256
 def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int = 1024) -> DataFrame:
     """``id``, ``vector`` with each component as floor(scale * x), and ``size``, its length.
 
-    Rows whose vector is null or holds a null, infinite or undefined component are left out.
+    Rows whose vector is null or holds a null, infinite or undefined component are left out, as are
+    those with a component so large that a score may not fit into 64 bits.
     """
+    largest = F.lit(float(1 << 31)) / F.sqrt(F.greatest(F.size(vector), F.lit(1)))
     values = F.transform(F.col(vector), lambda x: x.cast("double"))
-    return rows.where(F.col(vector).isNotNull()).select(F.col(key).alias("id"), values.alias("v")).where(
-        F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.where(F.col(vector).isNotNull()).select(F.col(key).alias("id"), values.alias("v"), largest.alias("largest")).where(
+        F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < F.col("largest")))
     ).select("id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("vector"), F.size("v").alias("size"))
 
 
 def _scores(batch: pa.RecordBatch, ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Candidate ids, scores (queries by candidates) and which of them are other rows, in blocks."""
+    """Candidate ids, scores (queries by candidates) and which of them are other rows, in blocks.
+
+    Scores are exact: ``queries`` come as doubles only if these hold every score.
+    """
     for start in range(0, batch.num_rows, 1024):
         part = batch.slice(start, 1024)
         own = part.column(0).to_numpy(zero_copy_only=False)
         vectors = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(own), queries.shape[1])
-        yield own, queries @ vectors.T, ids[:, None] != own[None, :]
+        yield own, queries @ vectors.T.astype(queries.dtype), ids[:, None] != own[None, :]
 
 
 def _search_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -45,6 +50,8 @@ def _search_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k
     context = candidates.sparkSession.sparkContext
     reach = candidates.select(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + F.abs(x)))).first()[0] or 0.0
     bound = int(reach * np.abs(queries).max(initial=0)) + 1
+    if bound >= 1 << 53:
+        queries = queries.astype(np.int64)
     # Scores lie in [low, low + width); wanted counts how many of them are still to be found there.
     low, width = np.full(len(ids), -bound, dtype=np.int64), BINS
     while width < 2 * bound + 1:

@@ -13,8 +13,11 @@ from coverlens.operators.lineage import cut_lineage
 
 
 def url_host(url: str = "url") -> Column:
-    """The lower-case host of an absolute URL without user, port or final dot; null if there is none."""
-    host = F.regexp_extract(F.col(url), r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    """The lower-case host of an absolute URL without user, port or final dot; null if there is none.
+
+    An IPv6 address keeps its brackets.
+    """
+    host = F.regexp_extract(F.col(url), r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#\s]*\]|[^/?#:\s]+)", 1)
     return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 

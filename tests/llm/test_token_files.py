@@ -40,3 +40,12 @@ def test_parts_are_encoded_as_within_the_whole():
     encoder = PartEncoder(definition)
     got = [memoryview(x).cast("i").tolist() for x in encoder.encode(texts) + encoder.encode(texts)]
     assert got == want
+
+
+def test_other_tokenizers_encode_whole_texts():
+    """A tokenizer that lower-cases and joins white space first would split parts differently."""
+    with open(os.path.join(os.path.dirname(TOKENIZER), "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["Some  Words, don't 12\n\tsplit", "", "É a\nB"]
+    plain = Tokenizer.from_str(definition)
+    assert [memoryview(x).cast("i").tolist() for x in PartEncoder(definition).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]

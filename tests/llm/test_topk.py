@@ -39,3 +39,12 @@ def test_no_queries_and_few_candidates(spark):
     assert [tuple(r) for r in topk.top_k(docs, "id = 10").collect()] == [(10, 1, 11, 1024 * 2048)]
     assert topk.top_k(docs, "id = 5").collect() == []
     assert topk.top_k(docs.limit(0), "id = 10").collect() == []
+
+
+def test_large_components_stay_exact(spark):
+    """Scores beyond 2^53 are whole numbers too; vectors whose scores may not fit into 64 bits are left out."""
+    rows = [(10, [1e6, 1.0], None), (11, [1e6, 3.0], None), (12, [1e6, 2.0], None), (13, [1e30, 0.0], None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    big = 1024 * 1_000_000
+    want = [(10, 1, 11, big * big + 3 * 1024**2), (10, 2, 12, big * big + 2 * 1024**2)]
+    assert [tuple(r) for r in topk.top_k(docs, "id = 10").orderBy("rank").collect()] == want

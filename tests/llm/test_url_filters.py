@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from coverlens.llm.url_filters import filter_captures
+from coverlens.llm.url_filters import filter_captures, url_host
 
 
 def day(n: int) -> dt.datetime:
@@ -36,3 +36,9 @@ def test_lists_as_of_the_fetch(spark):
         assert (r["lists"], r["listed"]) == (want, bool(want)), r
     assert filter_captures(docs.limit(0), entries).collect() == []
     assert not any(r["listed"] for r in filter_captures(docs, entries.limit(0)).collect())
+
+
+def test_hosts_of_addresses(spark):
+    urls = ["http://[2001:DB8::1]:80/a", "http://u@[::1]", "http://10.0.0.1:8080/", "https://A.example.:443?x", "http://[broken/x", "mailto:a@example.com"]
+    hosts = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "url string").select(url_host()).collect()]
+    assert hosts[:4] == ["[2001:db8::1]", "[::1]", "10.0.0.1", "a.example"] and hosts[5] is None
