@@ -29,22 +29,39 @@ _TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256
 TERM = ["digest", "twin"]
 # Sources compared with each other in one task, and terms it looks at.
 TILE, TERMS_PER_TASK = 256, 1 << 14
+# Bytes of text whose words are held at a time, and counts handed on at a time.
+PIECE, ROWS = 1 << 22, 1 << 16
 
 
-def _batch_counts(texts: pa.StringArray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Group, term, occurrences and documents of every term of every group in a batch of whole texts."""
-    _, offsets, data = texts.buffers()
-    letters = pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, pa.py_buffer(data.to_pybytes().translate(_TERM_BYTES) if data else b"")], offset=texts.offset)
+def _piece_counts(letters: pa.StringArray, groups: np.ndarray) -> pa.Table:
+    """Occurrences (``n``) and documents (``docs``) of every ``term`` of every ``group`` in a few texts of letters and spaces."""
     split = pc.ascii_split_whitespace(letters)
     terms = split.flatten().dictionary_encode()
     words = len(terms.dictionary) or 1
-    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    doc = np.repeat(np.arange(len(letters)), pc.list_value_length(split).to_numpy())
     in_doc, n = np.unique(doc * words + terms.indices.to_numpy(), return_counts=True)
     keys = pa.table({"key": groups[in_doc // words] * words + in_doc % words, "n": n}).group_by("key").aggregate([("n", "sum"), ("n", "count")])
     key = keys["key"].to_numpy()
-    names = terms.dictionary.take(pa.array(key % words))
-    real = pc.not_equal(names, "").to_numpy(zero_copy_only=False)
-    return (key // words)[real], names.filter(pa.array(real)), keys["n_sum"].to_numpy()[real], keys["n_count"].to_numpy()[real]
+    found = pa.table({"group": key // words, "term": terms.dictionary.take(pa.array(key % words)), "n": keys["n_sum"], "docs": keys["n_count"]})
+    return found.filter(pc.not_equal(found["term"], ""))
+
+
+def _batch_counts(texts: pa.StringArray, groups: np.ndarray) -> pa.Table:
+    """The same for a batch of whole texts, counted some megabytes at a time to save memory."""
+    _, offsets, data = texts.buffers()
+    letters = pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, pa.py_buffer(data.to_pybytes().translate(_TERM_BYTES) if data else b"")], offset=texts.offset)
+    piece = np.cumsum(pc.binary_length(letters).to_numpy().astype(np.int64)) // PIECE
+    starts = np.flatnonzero(np.diff(piece, prepend=-1))
+    parts = [_piece_counts(letters.slice(a, b - a), groups[a:b]) for a, b in zip(starts, [*starts[1:], len(letters)])]
+    found = pa.concat_tables(parts)
+    terms = found["term"].combine_chunks().dictionary_encode()
+    words = len(terms.dictionary) or 1
+    key = found["group"].to_numpy() * words + terms.indices.to_numpy()
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    sums = {c: np.add.reduceat(found[c].to_numpy()[order], first) if len(first) else np.zeros(0, dtype=np.int64) for c in ("n", "docs")}
+    return pa.table({"group": key[first] // words, "term": terms.dictionary.take(pa.array(key[first] % words)), **sums})
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -60,13 +77,17 @@ def term_counts(docs: DataFrame) -> DataFrame:
             lang, source = (batch.column(i).dictionary_encode() for i in (1, 2))
             sources = len(source.dictionary)
             pairs, groups = np.unique(lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy(), return_inverse=True)
-            group, term, n, seen = _batch_counts(batch.column(0), groups)
-            of = np.concatenate([pairs[group], pairs])
+            if not batch.num_rows:
+                continue
+            found = _batch_counts(batch.column(0), groups)
+            of = np.concatenate([pairs[found["group"].to_numpy()], pairs])
             none = np.zeros(len(pairs), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([
-                lang.dictionary.take(pa.array(of // sources)), source.dictionary.take(pa.array(of % sources)), pa.concat_arrays([term, pa.nulls(len(pairs), pa.string())]),
-                pa.array(np.concatenate([n, none])), pa.array(np.concatenate([seen, none])),
+            rows = pa.RecordBatch.from_arrays([
+                lang.dictionary.take(pa.array(of // sources)), source.dictionary.take(pa.array(of % sources)), pa.concat_arrays([*found["term"].chunks, pa.nulls(len(pairs), pa.string())]),
+                *[pa.array(np.concatenate([found[c].to_numpy(), none])) for c in ("n", "docs")],
             ], names)
+            for start in range(0, rows.num_rows, ROWS):
+                yield rows.slice(start, ROWS)
 
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
     return docs.select(*columns).mapInArrow(run, "lang string, source string, term string, n long, docs long")

@@ -48,7 +48,7 @@ ODD += [(9100, "1 2 3", "zz", "only", 0, "x", "y"), (9101, None, "zz", None, 0,
 def test_against_a_plain_count(spark, monkeypatch, bits):
     """With digests of 6 bits nearly all terms share theirs; small limits split sources and terms over tasks."""
     if bits == 6:
-        for name, value in (("TILE", 2), ("TERMS_PER_TASK", 50)):
+        for name, value in (("TILE", 2), ("TERMS_PER_TASK", 50), ("PIECE", 500)):
             monkeypatch.setattr(divergence, name, value)
     rows = documents(90, words=40) + ODD
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
