@@ -9,21 +9,24 @@ from coverlens.operators.ranking import rank_within_groups
 from coverlens.sources.tables import read_table
 
 
-def _largest_gap(scores: Column, at_most: Column, below: Column) -> Column:
+def _largest_gap(scores: Column, quantiles: Column, steps: int) -> Column:
     """The largest difference between a sheet's share of scores up to a value and that of the course.
 
-    ``scores`` are sorted; ``at_most`` and ``below`` hold the course's share at and just below each
-    of them. Between two scores the sheet's share stays and the course's grows, so the largest
-    difference lies at a score or just below one; of equal scores the last or first one counts.
+    Both shares change only at a score or a quantile, so these are put in one order and counted in a
+    single pass; before each new value, the shares up to the one before are compared.
     """
-    n = F.size(scores)
+    point = lambda given: lambda v: F.struct(v.alias("value"), F.lit(given).alias("given"), F.lit(1 - given).alias("quantile"))
+    points = F.sort_array(F.concat(F.transform(scores, point(1)), F.transform(quantiles, point(0))))
+    start = F.struct(F.lit(None).cast("double").alias("value"), F.lit(0).alias("given"), F.lit(0).alias("quantile"), F.lit(0.0).alias("gap"))
 
-    def gap(value: Column, i: Column) -> Column:
-        upper = F.when((i == n - 1) | (F.get(scores, i + 1) != value), F.abs((i + 1) / n - F.get(at_most, i)))
-        lower = F.when((i == 0) | (F.get(scores, i - 1) != value), F.abs(F.get(below, i) - i / n))
-        return F.greatest(upper, lower)
+    def counted(so_far: Column, p: Column) -> Column:
+        gap = F.abs(so_far["given"] / F.size(scores) - so_far["quantile"] / steps)
+        return F.struct(
+            p["value"].alias("value"), (so_far["given"] + p["given"]).alias("given"), (so_far["quantile"] + p["quantile"]).alias("quantile"),
+            F.when(p["value"] == so_far["value"], so_far["gap"]).otherwise(F.greatest(so_far["gap"], gap)).alias("gap"),
+        )
 
-    return F.array_max(F.transform(scores, gap))
+    return F.aggregate(points, start, counted, lambda end: end["gap"])
 
 
 def unusual_score_sheets(spark: SparkSession, base: str, steps: int = 100) -> DataFrame:
@@ -39,10 +42,9 @@ def unusual_score_sheets(spark: SparkSession, base: str, steps: int = 100) -> Da
     each = sheets.select("course_id", "term_id", F.explode("given").alias("score"))
     middles = [(i + 0.5) / steps for i in range(steps)]
     courses = each.groupBy("course_id", "term_id").agg(F.percentile_approx("score", middles, 1000).alias("quantiles"))
-    share = lambda within: F.transform("given", lambda s: F.size(F.filter("quantiles", lambda q: within(q, s))) / steps)
-    rows = sheets.join(courses, ["course_id", "term_id"]).withColumns({"at_most": share(lambda q, s: q <= s), "below": share(lambda q, s: q < s)}).select(
+    rows = sheets.join(courses, ["course_id", "term_id"]).select(
         "id", "class_group_id", "course_id", "term_id", F.size("given").cast("long").alias("scores"),
-        _largest_gap(F.col("given"), F.col("at_most"), F.col("below")).alias("distance"),
+        _largest_gap(F.col("given"), F.col("quantiles"), steps).alias("distance"),
     )
     weighted = rows.withColumn("weight", F.col("distance") * F.sqrt("scores"))
     ranked = rank_within_groups(weighted, [], [F.desc("weight"), F.asc("id")])

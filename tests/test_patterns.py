@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import time
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -47,6 +48,16 @@ def test_odd_score_sheet_ranks_first(spark, scratch):
     assert got[40]["position"] == 1 and got[41]["distance"] <= 0.02 and set(got) == set(range(42))
 
 
+def test_a_long_score_sheet_takes_no_longer_than_its_scores(spark, scratch):
+    """Scores made up for the test: two sheets of 6,000 pupils, one with only lower scores than the other."""
+    rows = [(1, 1, 1, 1, None, [float(i % 50) for i in range(6000)]), (2, 2, 1, 1, None, [50.0 + i % 50 for i in range(6000)])]
+    spark.createDataFrame(rows, schemas.SCORE_SHEETS).write.parquet(os.path.join(scratch, "score_sheets.parquet"))
+    began = time.monotonic()
+    got = score_sheets.unusual_score_sheets(spark, scratch).collect()
+    assert time.monotonic() - began < 60
+    assert len(got) == 2 and all(abs(r["distance"] - 0.5) <= 0.02 for r in got)
+
+
 def test_fair_ranks_foretell_the_next_term_better(spark):
     base = data_dir("sf0.1")
     rows = patterns.fair_school_ranking(spark, base).collect()
