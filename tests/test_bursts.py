@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+
 from coverlens.sources import schemas
-from coverlens.streaming.bursts import ALERTS, watch_uploads
+from coverlens.streaming.bursts import ALERTS, entered_marks, watch_uploads
 from coverlens.streaming.submissions import read_target
 from tests.test_worked_answers import mark
 
@@ -55,3 +57,23 @@ def test_alerts_after_each_file_equal_those_of_all_marks_so_far(spark, scratch):
         assert got == plain(arrived, 20, 5)
         sizes.append(len(got))
     assert min(sizes) >= 2
+
+
+class Held:
+    """Stands in for the streaming state of one block of marks."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def test_one_call_takes_in_a_whole_block_of_marks():
+    """Versions made up for the test: 5,000 marks, then an earlier version of every tenth by another operator, later ones of the rest."""
+    state, names = Held(), ["id", "updated_at", "delivery", "operator", "at"]
+    first = pd.DataFrame([(i, 100, 1, i % 7 - 1, i) for i in range(5000)], columns=names)
+    second = pd.DataFrame([(i, 50 if i % 10 == 0 else 200, 2, 9, i) for i in range(5000)], columns=names)
+    entered, moved = (pd.concat(entered_marks((0,), iter([part]), state)) for part in (first, second))
+    assert sorted(entered.itertuples(index=False, name=None)) == sorted((i % 7 - 1, i, 1) for i in range(5000) if i % 7)
+    gone = [(i % 7 - 1, i, -1) for i in range(0, 5000, 10) if i % 7]
+    assert sorted(moved.itertuples(index=False, name=None)) == sorted(gone + [(9, i, 1) for i in range(0, 5000, 10)])
