@@ -1,6 +1,6 @@
 """Class completion kept current while corrected, new and withdrawn marks are delivered.
 
-The version of every mark that holds is kept as streaming state, in small blocks by id. A delivery
+The version of every mark that holds is kept as streaming state, in blocks of neighbouring ids. A delivery
 only touches the blocks of its own marks: the class of the old version loses one, that of the new
 one gains one. So the export and earlier deliveries are never read again, and a restart goes on
 after the last delivery that was finished.
@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,16 +24,16 @@ from coverlens.plans.completion import class_expectations
 from coverlens.plans.submissions import term_ids
 from coverlens.sources.files import path_exists
 from coverlens.sources.tables import read_table
+from coverlens.streaming.blocks import HELD, with_held
 from coverlens.streaming.submissions import CLASS_SCHEMA, read_target, stream_home, write_version
 
 # Every delivery is stored in so many files, and a micro-batch takes that many.
 FILES = 8
 _VERSION = "id long, class_group_id long, counts boolean, updated_at long, delivery long"
 _CHANGE = "delivery long, class_group_id long, change long"
-_HELD = "id array<long>, updated_at array<long>, delivery array<long>, class_group_id array<long>, counts array<boolean>"
-_ORDER = ["delivery", "updated_at", "id", "class_group_id", "counts"]
-# Marks with neighbouring ids share an entry of the state, as calls into Python cost more than reading a few dozen numbers.
-BLOCK = 64
+_FIELDS = ["id", "updated_at", "delivery", "class_group_id", "counts"]
+# Marks with neighbouring ids share an entry of the state, as a call into Python costs as much as comparing thousands of numbers.
+BLOCK = 1 << 14
 
 
 def _versions(marks: DataFrame, terms: DataFrame) -> DataFrame:
@@ -49,19 +50,25 @@ def replaced_versions(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupS
 
     The latest saved version of a mark holds; of versions saved at the same time, that of the highest delivery.
     """
-    held = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
-    changes = []
-    for delivery, updated_at, id_, class_id, counts in sorted(row for part in arrived for row in zip(*(part[c].tolist() for c in _ORDER))):
-        old = held.get(id_)
-        if old is None or (updated_at, delivery) > old[:2]:
-            if old is not None and old[3]:
-                changes.append((delivery, old[2], -1))
-            if counts:
-                changes.append((delivery, class_id, 1))
-            held[id_] = (updated_at, delivery, class_id, counts)
-    state.update((list(held), *map(list, zip(*held.values()))))
-    if changes:
-        yield pd.DataFrame(changes, columns=["delivery", "class_group_id", "change"])
+    held, rows = with_held(arrived, state, _FIELDS)
+    id_, updated_at, delivery = rows[:, 0], rows[:, 1], rows[:, 2]
+    by_age = np.lexsort((delivery, updated_at))
+    newer = (np.diff(updated_at[by_age], prepend=updated_at[by_age[0]]) != 0) | (np.diff(delivery[by_age], prepend=delivery[by_age[0]]) != 0)
+    age = np.empty(len(rows), "int64")
+    age[by_age] = np.cumsum(newer)
+    # Per mark: the version that held, then those that arrived in the order of deliveries. One that is newer than all before it takes over.
+    order = np.lexsort((age, delivery, ~held, id_))
+    latest = np.cumsum(np.diff(id_[order], prepend=id_[order[0]]) != 0) * len(rows) + age[order]
+    order = order[latest > np.concatenate(([-1], np.maximum.accumulate(latest)[:-1]))]
+    holding, came = rows[order], ~held[order]
+    replaced = holding[1:, 0] == holding[:-1, 0]
+    state.update((holding[np.append(~replaced, True)].tobytes(),))
+    gained = holding[came & (holding[:, 4] == 1)]
+    lost = replaced & (holding[:-1, 4] == 1)
+    yield pd.DataFrame({
+        "delivery": np.concatenate((gained[:, 2], holding[1:][lost, 2])), "class_group_id": np.concatenate((gained[:, 3], holding[:-1][lost, 3])),
+        "change": np.repeat([1, -1], [len(gained), lost.sum()]),
+    })
 
 
 def apply_deliveries(spark: SparkSession, home: str) -> None:
@@ -82,7 +89,7 @@ def apply_deliveries(spark: SparkSession, home: str) -> None:
         write_version(spark_, counts.groupBy("class_group_id").agg(F.sum("submitted").alias("submitted")), target, number, made)
 
     arrived = spark.readStream.schema(_VERSION).option("maxFilesPerTrigger", FILES).parquet(os.path.join(home, "arrived", "*"))
-    changes = arrived.withColumn("block", F.floor(F.col("id") / BLOCK)).groupBy("block").applyInPandasWithState(replaced_versions, _CHANGE, _HELD, "update", GroupStateTimeout.NoTimeout)
+    changes = arrived.withColumn("block", F.floor(F.col("id") / BLOCK)).groupBy("block").applyInPandasWithState(replaced_versions, _CHANGE, HELD, "update", GroupStateTimeout.NoTimeout)
     query = changes.writeStream.outputMode("update").option("checkpointLocation", os.path.join(home, "checkpoint")).foreachBatch(handler)
     query.trigger(availableNow=True).start().awaitTermination()
 
@@ -94,7 +101,7 @@ def completion_after_changes(spark: SparkSession, base: str, term: str = config.
     one at a time, up to ``last`` if given. Deliveries taken in by an earlier call are not read
     again. Marks of unknown classes do not count.
     """
-    home = stream_home(spark, base, f"changes-{hashlib.sha1(term.encode()).hexdigest()[:8]}", ("marks", "mark_changes"))
+    home = stream_home(spark, base, f"deliveries-{hashlib.sha1(term.encode()).hexdigest()[:8]}", ("marks", "mark_changes"))
     terms, delivered = term_ids(spark, base, [term]), read_table(spark, base, "mark_changes")
     numbers = sorted(r[0] for r in delivered.select("delivery").distinct().collect())
     for number in [0, *numbers]:
