@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens.sources import schemas
-from coverlens.sources.tables import read_table
+from coverlens.sources.files import in_pieces, path_exists
+from coverlens.sources.tables import read_table, table_path
 
 PROFILED_TABLES = (
     "marks", "users", "staff", "staff_registration", "entity", "class_group", "locations", "grades", "levels",
@@ -45,9 +48,11 @@ def _profile(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     The table is unpivoted to (column, value) and reduced to distinct pairs with a
     partial aggregation before the shuffle, so distinct counts for all columns cost one
-    pass and one shuffle of already de-duplicated pairs.
+    pass and one shuffle of already de-duplicated pairs. As a row gives a pair for each
+    column, tasks get small pieces of a large table.
     """
-    df = read_table(spark, base, name)
+    stored = table_path(base, name)
+    df = in_pieces(read_table(spark, base, name), stored if path_exists(spark, stored) else os.path.join(base, f"{name}.csv"))
     fields = schemas.TABLES[name].fields
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(f.name).alias("c"), _as_text(f).alias("v")) for f in fields])).alias("p")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from coverlens.plans.completion import class_completion, level_completion
 from coverlens.plans.jobs import school_registration_files
 from coverlens.plans.registration import school_registration
-from coverlens.sources.files import csv_scan, csv_sink, partitioned_csv_sink, report_catalog
+from coverlens.sources.files import csv_scan, csv_sink, in_pieces, partitioned_csv_sink, report_catalog
 from coverlens.sources.tables import read_table
 from coverlens.sources.workbooks import school_headcount_ingest, school_headcount_quarantine, sheet_rows
 from tests.conftest import assert_same_rows, data_dir
@@ -102,3 +102,15 @@ def test_inspector_files_replace_their_date_only(spark, scratch):
     assert other.count() == len(want)
     files = report_catalog(spark, scratch, DAY).collect()
     assert len(files) == len({f["district"] for f in files}) == len({r["district"] for r in want})
+
+
+def test_large_tables_are_dealt_out_in_small_pieces(spark, scratch):
+    """Rows made up for the test, stored as one file and with copies and nulls."""
+    path = os.path.join(scratch, "t.parquet")
+    spark.range(20_000).selectExpr("id % 15000 as id", "if(id % 3 = 0, null, cast(id as string)) as name").coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    pieces = in_pieces(table, path, 4096)
+    sizes = [r["count"] for r in pieces.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) <= 20_000 / len(sizes) * 2
+    assert pieces.exceptAll(table).isEmpty() and table.exceptAll(pieces).isEmpty()
+    assert in_pieces(table, path) is table
