@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coverlens.operators.aggregates import first_per_group
 from coverlens.sources import schemas
-from coverlens.sources.files import csv_scan, output_root, path_exists
+from coverlens.sources.files import csv_scan, in_pieces, output_root, path_exists
 from coverlens.sources.tables import dim, read_table, table_path
 
 MARK_COLUMNS = [f.name for f in schemas.MARKS.fields]
@@ -133,7 +133,7 @@ def csv_exports_ingest(spark: SparkSession, exports: str, out: str | None = None
         flags = {c: F.when(F.col(c).isNotNull(), F.lit("1")) for c in SECRETS if c in table.columns}
         path = table_path(folder, name)
         table.withColumns(flags).write.mode("overwrite").parquet(path)
-        profiles.append(_column_profile(spark.read.parquet(path).drop(*SECRETS), name))
+        profiles.append(_column_profile(in_pieces(spark.read.parquet(path).drop(*SECRETS), path), name))
     return reduce(DataFrame.unionByName, profiles)
 
 
