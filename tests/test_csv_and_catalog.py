@@ -113,4 +113,6 @@ def test_large_tables_are_dealt_out_in_small_pieces(spark, scratch):
     sizes = [r["count"] for r in pieces.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) >= 20 and max(sizes) <= 20_000 / len(sizes) * 2
     assert pieces.exceptAll(table).isEmpty() and table.exceptAll(pieces).isEmpty()
+    by_id = in_pieces(table, path, 4096, by="id").withColumn("piece", F.spark_partition_id()).groupBy("id").agg(F.count_distinct("piece").alias("pieces"))
+    assert by_id.where("pieces > 1").isEmpty() and by_id.count() == 15_000
     assert in_pieces(table, path) is table
