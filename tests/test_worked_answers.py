@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from coverlens.functions.columns import band, ratio
 from coverlens.plans import completion, data_entry, registration, submissions
-from coverlens.sources import schemas
+from coverlens.sources import schemas, tables
+from coverlens.sources.files import in_pieces
 from coverlens.streaming.submissions import DAILY_SCHEMA, read_target, start_daily_submissions
+from tests.conftest import assert_same_rows
 
 DAY = dt.datetime(2022, 11, 1, 8, 0)
 
@@ -132,3 +135,22 @@ def test_daily_stream_over_several_files_and_a_restart(spark, base, scratch):
     want = sorted([("Hill", day, 3), ("Hill", day + dt.timedelta(1), 1), (None, day, 1)], key=str)
     assert rows(run(), "district", "day", "submissions") == want
     assert rows(submissions.daily_submissions_by_district(spark, scratch), "district", "day", "submissions") == want
+
+
+@pytest.mark.parametrize("report", [submissions.submissions_by_class_course])
+def test_large_exports_are_grouped_in_pieces(spark, base, monkeypatch, report):
+    """Marks are dealt out twice, by id to drop copies and then by what they are grouped by; the answer stays."""
+    want = report(spark, base).collect()
+    monkeypatch.setattr(tables, "in_pieces", lambda df, path, most=0, by=(): in_pieces(df, path, 512, by))
+    got = report(spark, base)
+    plan = re.sub(r"#\d+L?", "", got._jdf.queryExecution().executedPlan().toString())
+    assert len(set(re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION_BY_NUM", plan))) >= 2
+    assert want
+    assert_same_rows(got.collect(), want)
+
+
+def test_class_names_join_marks_last(spark, base):
+    """The joins before sort and move marks without the many names of their class."""
+    plan = submissions.submission_facts(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "classGroupId" in joins[0]
