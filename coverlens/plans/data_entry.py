@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverlens import config
 from coverlens.plans.submissions import class_dim, submission_facts
-from coverlens.sources.tables import distinct_marks, read_table
+from coverlens.sources.tables import distinct_marks, marks_in_pieces, read_table
 
 
 def submission_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
@@ -59,7 +59,8 @@ def approval_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
     def event(day, is_created: int, is_approved: int, waiting: int):
         return F.struct(day.alias("day"), F.lit(is_created).alias("created"), F.lit(is_approved).alias("approved"), F.lit(waiting).alias("change"))
 
-    events = marks.select("classGroupId", F.inline(F.array(event(created, 1, 0, 1), event(approved, 0, 1, 0), event(done, 0, 0, -1))))
+    marks = marks_in_pieces(marks.select("classGroupId", created.alias("created"), approved.alias("approved"), done.alias("done")), base, "classGroupId")
+    events = marks.select("classGroupId", F.inline(F.array(event(F.col("created"), 1, 0, 1), event(F.col("approved"), 0, 1, 0), event(F.col("done"), 0, 0, -1))))
     sums = [F.sum(c).alias(c) for c in ("created", "approved", "change")]
     per_class = events.where(F.col("day").isNotNull()).groupBy("classGroupId", "day").agg(*sums)
     classes = class_dim(spark, base).select(F.col("class_group_id").alias("__cid"), "district")
