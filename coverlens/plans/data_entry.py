@@ -20,10 +20,14 @@ def submission_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -
     marks = distinct_marks(spark, base, "operator", "created_at", "classGroupId").where(F.col("operator").isNotNull())
     schools = read_table(spark, base, "class_group").select(F.col("id").alias("__cid"), "school_id")
     minute = F.unix_date(F.to_date("created_at")) * 1440 + F.hour("created_at") * 60 + F.minute("created_at")
-    # A gap of less than a minute could lie within one.
-    moment = minute if gap_minutes >= 1 else F.col("created_at")
+    # A gap of less than a minute could lie within one. Marks without a time come first.
+    if gap_minutes >= 1:
+        moment = F.coalesce(minute, F.lit(-(1 << 31)))
+    else:
+        moment = F.coalesce("created_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+    marks = marks_in_pieces(marks.select("operator", "created_at", "classGroupId", moment.alias("minute")), base, "operator", "minute")
     first, last = F.min("created_at").alias("first"), F.max("created_at").alias("last")
-    entered = marks.groupBy("operator", moment.alias("minute"), "classGroupId").agg(first, last, F.count(F.lit(1)).alias("marks"))
+    entered = marks.groupBy("operator", "minute", "classGroupId").agg(first, last, F.count(F.lit(1)).alias("marks"))
     minutes = entered.groupBy("operator", "minute").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_time = Window.partitionBy("operator").orderBy("minute")
     starts = F.col("first") > F.lag("last").over(by_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
@@ -31,7 +35,7 @@ def submission_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -
         F.col("operator").alias("__operator"), F.col("minute").alias("__minute"), F.sum("starts").over(by_time).alias("session")
     )
     return (
-        entered.join(numbered, (F.col("operator") == F.col("__operator")) & F.col("minute").eqNullSafe(F.col("__minute")))
+        entered.join(numbered, (F.col("operator") == F.col("__operator")) & (F.col("minute") == F.col("__minute")))
         .join(schools, F.col("classGroupId") == F.col("__cid"), "left")
         .groupBy("operator", "session")
         .agg(

@@ -137,7 +137,7 @@ def test_daily_stream_over_several_files_and_a_restart(spark, base, scratch):
     assert rows(submissions.daily_submissions_by_district(spark, scratch), "district", "day", "submissions") == want
 
 
-@pytest.mark.parametrize("report", [submissions.submissions_by_class_course, data_entry.approval_backlog_by_day])
+@pytest.mark.parametrize("report", [submissions.submissions_by_class_course, data_entry.approval_backlog_by_day, data_entry.submission_sessions])
 def test_large_exports_are_grouped_in_pieces(spark, base, monkeypatch, report):
     """Marks are dealt out twice, by id to drop copies and then by what they are grouped by; the answer stays."""
     want = report(spark, base).collect()
