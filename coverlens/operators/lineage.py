@@ -54,6 +54,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+@contextmanager
+def in_one_part(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df`` in one partition, in their order, for writing them as a single file.
+
+    They are computed and kept by as many tasks as the plan has, so the one that writes only reads
+    them. After a mere ``coalesce(1)`` it would also do the last sorts, joins and counts of all others.
+    """
+    kept_before = df.storageLevel != StorageLevel.NONE
+    kept = df if kept_before else df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.count()
+        yield kept.coalesce(1)
+    finally:
+        if not kept_before:
+            kept.unpersist()
+
+
 @contextmanager
 def own_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder for tables that only this block needs, in the shared folder; removed with them at its end.

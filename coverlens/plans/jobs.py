@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverlens import config
-from coverlens.operators.lineage import cut_lineage
+from coverlens.operators.lineage import cut_lineage, in_one_part
 from coverlens.plans import completion, dispatch, places, registration, submissions
 from coverlens.sources.files import (
     dated_csv_sink,
@@ -95,7 +95,7 @@ def submissions_reports_run(spark: SparkSession, base: str, out: str | None = No
     day = run_date_value(run_date) if run_date is not None else None
     root = output_root(spark, base, out)
     outputs = {
-        "location_dim": places.location_dim(spark, base).coalesce(1),
+        "location_dim": places.location_dim(spark, base),
         "submission_facts": submissions.submission_facts(spark, base),
         "submissions_by_class_course": submissions.submissions_by_class_course(spark, base, term),
     }
@@ -162,7 +162,8 @@ def report_dispatch_run(spark: SparkSession, base: str, run_date: dt.date | str
     else:
         manifest = dispatch.dispatch_manifest(spark, base, day, term).drop("row_num")
     path = dated_path(root, "dispatch_manifest", day)
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    with in_one_part(manifest) as single:
+        single.write.mode("overwrite").json(path)
     return spark.read.schema(MANIFEST_SCHEMA).json(path)
 
 

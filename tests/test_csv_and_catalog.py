@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverlens.plans import submissions
 from coverlens.plans.completion import class_completion, level_completion
 from coverlens.plans.jobs import school_registration_files
 from coverlens.plans.registration import school_registration
@@ -43,10 +45,10 @@ def test_latin1_and_text_as_stored(spark, scratch):
     assert sorted(map(tuple, rows)) == [(1, "0101000001", ' École "A", Nord '), (2, None, None)]
 
 
-def test_completion_worked_out_by_hand(spark, scratch):
-    """One village, two classes: nine subjects of primary level expect 18 marks each in a term."""
+def one_village(spark, folder: str) -> str:
+    """Tables made up for the tests: a school with two classes, of which one has marks."""
     marks = [(1, 10, 5, 7, 101, 1), (1, 10, 5, 7, 101, 1), (2, 10, 5, 7, 101, 3), (3, 10, 5, 7, 102, 1), (4, 10, 5, None, 101, 1), (5, 10, 99, 7, 101, 1), (6, 10, 5, 7, 101, 7)]
-    base = write_exports(spark, scratch, {
+    return write_exports(spark, folder, {
         "locations": ("id long, name string, code string, parent_id long, location_type string", [
             (1, "P", "1", None, "PROVINCE"), (2, "D", "11", 1, "DISTRICT"), (3, "S", "1101", 2, "SECTOR"), (4, "C", "110101", 3, "CELL"), (5, "V", "11010101", 4, "VILLAGE")]),
         "entity": ("id long, code string, full_name string, location_id long, ownership_type string", [(20, "1101000001", "School", 5, "PUBLIC")]),
@@ -59,6 +61,11 @@ def test_completion_worked_out_by_hand(spark, scratch):
         "periods": ("id long, name string, parent_id long", [(101, "Term 1/2022/23", 100), (102, "Term 2/2022/23", 100), (100, "2022/23", None)]),
         "marks": ("id long, classGroupId long, courseId long, operator long, academicTermId long, assessmentType long", marks),
     })
+
+
+def test_completion_worked_out_by_hand(spark, scratch):
+    """One village, two classes: nine subjects of primary level expect 18 marks each in a term."""
+    base = one_village(spark, scratch)
     rows = {r["stream"]: (r["expected"], r["submitted"], r["completion"]) for r in class_completion(spark, base).collect()}
     # Of the marks only 1 and 2 count: the others repeat, lack a teacher, course or type, or are of another term.
     assert rows == {"A": (18, 2, 2 / 18), "B": (18, 0, 0.0)}
@@ -90,6 +97,33 @@ def test_csv_keeps_awkward_text(spark, scratch):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_single_file_is_computed_by_many_tasks(spark, scratch):
+    """The one task that writes a file in order gets rows that others have computed."""
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    path = os.path.join(scratch, "t.csv")
+    csv_sink(spark.range(0, 1000, 1, 6).select("id", task("id").alias("task")), path, single_file=True)
+    (file,) = [f for f in os.listdir(path) if f.endswith(".csv")]
+    with open(os.path.join(path, file), encoding="utf-8") as f:
+        rows = [line.split(",") for line in f.read().splitlines()[1:]]
+    assert [int(r[0]) for r in rows] == list(range(1000))
+    assert len({r[1] for r in rows}) == 6
+
+
+def test_class_course_table_of_marks_in_pieces(spark, scratch, monkeypatch):
+    """Where tables are too large to broadcast, names only go to the task that sums up their class and stay there."""
+    monkeypatch.setattr(submissions, "marks_in_pieces", lambda marks, base, *by: marks.repartition(9, *by))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = submissions.submissions_by_class_course(spark, one_village(spark, scratch))
+        rows = table.select("district", "school_name", "stream", "teacher", "course", "submitted").collect()
+        plan = table._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert [tuple(r) for r in rows] == [("D", "School", "A", "Teacher", "Maths", 2)]
+    assert "hashpartitioning(province#" not in plan
+
+
 def test_inspector_files_replace_their_date_only(spark, scratch):
     base = data_dir("odd")
     want = school_registration(spark, base).select(
