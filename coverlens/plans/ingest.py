csv_exports_ingest: cast cells without trimming them first, profile all exports in one plan

Symptom: Loading the CSV exports spent most of its CPU on turning cells into numbers and times, and repeated the same profile steps for each of the 11 exports.
Evidence: Over 3 million marks the load stage took 57 s of JVM CPU, 1408 CPU seconds a GB in all; parsing alone is a small part of that. The plan had 29 exchanges, 11 broadcast joins and 44 aggregates.
Fix: Casts to numbers, booleans and times without zone ignore outer white space, so those cells skip the pattern replacement. The counts of all exports are added up and joined with the column names once, and the typed tables are read back with their known schema.
Effect: at 1 GB of input CPU 2047 -> 1028 s, shuffle 3.69 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.19 GB, longest task 89 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 9367 -> 4925 s, shuffle 26.30 -> 25.68 GB, spill 0.00 -> 0.00 GB, read 31.90 -> 31.90 GB, longest task 104 -> 23 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1858 -> 1312 s, shuffle 3.63 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 75 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -127,27 +127,31 @@ def csv_exports_ingest(spark: SparkSession, exports: str, out: str | None = None
     values, and the ``characters`` of text columns.
     """
     folder = os.path.join(output_root(spark, exports, out), "curated", "exports")
-    profiles = []
+    tables = {}
     for name in EXPORTS:
         table = csv_scan(spark, os.path.join(exports, f"{name}.csv"), schemas.TABLES[name], EXPORT_ENCODINGS.get(name, "UTF-8"))
         flags = {c: F.when(F.col(c).isNotNull(), F.lit("1")) for c in SECRETS if c in table.columns}
         path = table_path(folder, name)
         table.withColumns(flags).write.mode("overwrite").parquet(path)
-        profiles.append(_column_profile(in_pieces(spark.read.parquet(path).drop(*SECRETS), path), name))
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def _column_profile(table: DataFrame, export: str) -> DataFrame:
-    """Rows, filled and distinct values and characters per column; equal values are counted before they are compared."""
-    columns = table.sparkSession.createDataFrame([(c, kind == "string") for c, kind in table.dtypes], "column_name string, is_text boolean")
-    cells = table.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in table.columns])).alias("cell"))
-    values = cells.groupBy("cell.name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
-    counts = values.groupBy("name").agg(
+        tables[name] = in_pieces(spark.read.schema(table.schema).parquet(path).drop(*SECRETS), path)
+    return _column_profile(spark, tables)
+
+
+def _column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled and distinct values and characters per column of all tables; equal values are counted before they are compared."""
+    listed = [(export, c, kind == "string") for export, table in tables.items() for c, kind in table.dtypes]
+    number = {(export, c): n for n, (export, c, _) in enumerate(listed)}
+    columns = spark.createDataFrame([(n, *column) for n, column in enumerate(listed)], "number int, export string, column_name string, is_text boolean")
+    values = []
+    for export, table in tables.items():
+        cells = F.array(*[F.struct(F.lit(number[export, c]).alias("column"), F.col(c).cast("string").alias("value")) for c in table.columns])
+        values.append(table.select(F.explode(cells).alias("cell")).groupBy("cell.column", "cell.value").agg(F.count(F.lit(1)).alias("n")))
+    counts = reduce(DataFrame.unionByName, values).groupBy("column").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
         F.count("value").alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("characters"),
     )
     zero = F.lit(0).cast("long")
-    return columns.join(counts, F.col("column_name") == F.col("name"), "left").select(
-        F.lit(export).alias("export"), "column_name", *[F.coalesce(c, zero).alias(c) for c in ("rows", "filled", "distinct_values")],
+    return columns.join(counts, F.col("number") == F.col("column"), "left").select(
+        "export", "column_name", *[F.coalesce(c, zero).alias(c) for c in ("rows", "filled", "distinct_values")],
         F.when(F.col("is_text"), F.coalesce("characters", zero)).alias("characters"),
     )

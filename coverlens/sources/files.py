@@ -23,6 +23,8 @@ from coverlens.operators.lineage import in_one_part, shared_dir
 
 # Cell texts read as missing from CSV exports (compared exactly).
 CSV_NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan")
+# Text is cast to these types as it is, since the cast ignores surrounding white space. Removing it first costs more than the rest of the scan.
+_CAST_WITH_SPACES = (T.NumericType, T.BooleanType, T.TimestampNTZType)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
@@ -46,8 +48,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, encoding: str
             continue
         text = F.col(f"`{field.name}`")
         clean = F.when(text.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(text)
-        typed = clean if field.dataType == T.StringType() else strip_ws(clean).try_cast(field.dataType)
-        cols.append(typed.alias(field.name))
+        if field.dataType != T.StringType():
+            clean = (clean if isinstance(field.dataType, _CAST_WITH_SPACES) else strip_ws(clean)).try_cast(field.dataType)
+        cols.append(clean.alias(field.name))
     return raw.select(*cols)
 
 

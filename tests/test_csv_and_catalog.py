@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from coverlens.plans import submissions
 from coverlens.plans.completion import class_completion, level_completion
+from coverlens.plans.ingest import EXPORTS, SECRETS, csv_exports_ingest
 from coverlens.plans.jobs import school_registration_files
 from coverlens.plans.registration import school_registration
+from coverlens.sources import schemas
 from coverlens.sources.files import csv_scan, csv_sink, in_pieces, partitioned_csv_sink, report_catalog
 from coverlens.sources.tables import read_table
 from coverlens.sources.workbooks import school_headcount_ingest, school_headcount_quarantine, sheet_rows
@@ -45,6 +47,18 @@ def test_latin1_and_text_as_stored(spark, scratch):
     assert sorted(map(tuple, rows)) == [(1, "0101000001", ' École "A", Nord '), (2, None, None)]
 
 
+def test_typed_cells_with_outer_spaces(spark, scratch):
+    os.makedirs(os.path.join(scratch, "t.csv"))
+    with open(os.path.join(scratch, "t.csv", "a.csv"), "w", encoding="utf-8") as f:
+        f.write('n,x,at,day,text\n" 7\t","\n1.5 "," 2024-01-02 03:04:05.000006\f","\t2024-01-02 "," 7 "\n" NULL ",NaN,\u00a02024-01-02,"2024-01-02 \u0085",\n" "," NaN ",x,," "\n')
+    table = csv_scan(spark, os.path.join(scratch, "t.csv"), T.StructType.fromDDL("n long, x double, at timestamp_ntz, day date, text string"))
+    assert list(map(repr, map(tuple, table.collect()))) == list(map(repr, [
+        (7, 1.5, dt.datetime(2024, 1, 2, 3, 4, 5, 6), dt.date(2024, 1, 2), " 7 "), (None,) * 5, (None, float("nan"), None, None, " ")]))
+    # Numbers and times are read without a pattern search in every cell.
+    plan = table.select("n", "x", "at")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def one_village(spark, folder: str) -> str:
     """Tables made up for the tests: a school with two classes, of which one has marks."""
     marks = [(1, 10, 5, 7, 101, 1), (1, 10, 5, 7, 101, 1), (2, 10, 5, 7, 101, 3), (3, 10, 5, 7, 102, 1), (4, 10, 5, None, 101, 1), (5, 10, 99, 7, 101, 1), (6, 10, 5, 7, 101, 7)]
@@ -150,3 +164,16 @@ def test_large_tables_are_dealt_out_in_small_pieces(spark, scratch):
     by_id = in_pieces(table, path, 4096, by="id").withColumn("piece", F.spark_partition_id()).groupBy("id").agg(F.count_distinct("piece").alias("pieces"))
     assert by_id.where("pieces > 1").isEmpty() and by_id.count() == 15_000
     assert in_pieces(table, path) is table
+
+
+def test_profile_of_loaded_exports_counts_all_tables_together(spark, scratch):
+    empty = {name: (schemas.TABLES[name].simpleString()[7:-1].replace(":", " "), []) for name in EXPORTS}
+    levels = [(1, "Primary", None), (1, "Primary", None), (2, " é", "NA"), (None, "", "S")]
+    write_exports(spark, scratch, empty | {"levels": ("id long, title string, short_name string", levels)})
+    profile = csv_exports_ingest(spark, scratch, os.path.join(scratch, "out"))
+    rows = {(r["export"], r["column_name"]): tuple(r)[2:] for r in profile.collect()}
+    assert {c: rows.pop(("levels", c)) for c in ("id", "title", "short_name")} == {"id": (4, 3, 2, None), "title": (4, 3, 2, 16), "short_name": (4, 1, 1, 1)}
+    assert len(rows) == sum(len(schemas.TABLES[name]) for name in EXPORTS) - len(SECRETS) - 3
+    assert set(rows.values()) == {(0, 0, 0, None), (0, 0, 0, 0)}
+    # One join names the columns of all exports.
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
