op13_similar_vectors: start each query's windows where those of the last query ended

Symptom: Most CPU of the neighbour search went into counting on how many lines each vector lies in a query's window.
Evidence: Every query widened its windows from the smallest one, counting anew at each step, though queries over the same vectors mostly stop at the same step. Over 10256 vectors Python took 491 CPU seconds a GB of 852 in all.
Fix: The search starts at the last query's step and goes up or down to the first window that holds enough candidates, which is the same as before. Windows that hold more than half of the vectors are counted from those outside.
Effect: at 0.6 GB of input CPU 338 -> 242 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 10894 -> 6950 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 138 -> 71 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 293 -> 256 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -67,21 +67,32 @@ class SortedLines:
         reach = np.concatenate([-self.widths[::-1], self.widths])
         # Per query and line, where each window begins (from the widest to the first) and ends.
         edges = np.stack([np.searchsorted(p, c[:, None] + reach) for p, c in zip(self.places, centres)], axis=1)
-        steps = len(self.widths)
+        last, step = len(self.widths) - 1, 0
+
+        def in_window(edge: list[list[int]], step: int) -> np.ndarray:
+            """On how many lines each vector is in the window of ``step``, counted from those inside or outside, whichever are fewer."""
+            places = list(zip(self.order, edge[last - step], edge[last + 1 + step]))
+            if 2 * sum(end - begin for _, begin, end in places) <= s.lines * n:
+                return np.bincount(np.concatenate([order[begin:end] for order, begin, end in places]), minlength=n)
+            outside = [part for order, begin, end in places for part in (order[:begin], order[end:])]
+            return s.lines - np.bincount(np.concatenate(outside), minlength=n)
+
+        def gained(edge: list[list[int]], step: int) -> np.ndarray:
+            """On how many lines each vector is in the window of ``step`` but not in the one before."""
+            rings = zip(self.order, edge[last - step], edge[last - step + 1], edge[last + step], edge[last + 1 + step])
+            return np.bincount(np.concatenate([part for order, a, b, c, d in rings for part in (order[a:b], order[c:d])]), minlength=n)
+
         for edge in edges.transpose(0, 2, 1).tolist():
-            seen = np.zeros(n, dtype=np.int64)
-            for step in range(steps):
-                begins, ends = edge[steps - 1 - step], edge[steps + step]
-                if step:
-                    inner = zip(self.order, begins, edge[steps - step], edge[steps + step - 1], ends)
-                    new = [part for order, a, b, c, d in inner for part in (order[a:b], order[c:d])]
-                else:
-                    new = [order[a:d] for order, a, d in zip(self.order, begins, ends)]
-                seen += np.bincount(np.concatenate(new), minlength=n)
-                found = np.flatnonzero(seen >= enough)
-                if len(found) >= needed:
-                    break
-            yield found
+            # Windows only gain vectors, so the first one that holds enough candidates is found from any step. Queries often stop at the same.
+            seen = in_window(edge, step)
+            if np.count_nonzero(seen >= enough) >= needed:
+                while step and np.count_nonzero((fewer := seen - gained(edge, step)) >= enough) >= needed:
+                    seen, step = fewer, step - 1
+            else:
+                while step < last and np.count_nonzero(seen >= enough) < needed:
+                    step += 1
+                    seen += gained(edge, step)
+            yield np.flatnonzero(seen >= enough)
 
 
 def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -50,3 +50,25 @@ def test_odd_rows_and_few_candidates(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert search(docs, is_query="id % 20 = 0", k=20) == {0: [(-2.0, 1), (-2.0, 2), (1.0, 3), (1.0, 3)], 20: [(-6.0, 21)]}
     assert search(docs, is_query="id = 77") == {} and search(docs.limit(0), is_query="id % 20 = 0") == {}
+
+
+def test_candidates_are_those_of_the_first_window_that_holds_enough(monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = np.concatenate([rng.standard_normal((500, 12)), np.ones((100, 12)), rng.standard_normal((100, 12)) * 0.01 + 2])
+    queries, settings = vectors[::7], collisions.Windows(lines=32)
+    index = collisions.SortedLines(vectors, np.linalg.norm(vectors, axis=1).max(), settings)
+    places = np.empty_like(index.places)
+    np.put_along_axis(places, index.order, index.places, axis=1)
+    centres, want, steps = index.lines[:, :-1] @ (queries / np.linalg.norm(queries, axis=1, keepdims=True)).T, [], 0
+    for centre in centres.T:
+        for width in index.widths:
+            steps += 1
+            found = np.flatnonzero(((places >= centre[:, None] - width) & (places < centre[:, None] + width)).sum(axis=0) >= 0.8 * 32)
+            if len(found) >= 0.2 * 700 // 1 + 30:
+                break
+        want.append(found.tolist())
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: counted.append(1) or bincount(*a, **k))
+    assert [found.tolist() for found in index.candidates(queries, 3)] == want
+    # Windows are not widened from the first one again for every query.
+    assert len(counted) < 0.75 * steps
